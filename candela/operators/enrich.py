@@ -118,7 +118,8 @@ def enrich(
     ``key`` names the series column; ``None`` (or a key the table lacks) makes
     the whole table one series. ``order`` are the time columns; ties are broken
     by ``_pos`` (file position), which is added from row order when absent.
-    Pass ``order=()`` to order by file position alone.
+    Pass ``order=()`` to order by file position alone. ``keep_bar_no`` also
+    returns ``bar_no`` (1-based position in the series) and ``_series_rows``.
     """
     specs = tuple(specs)
     df = with_position(df)
@@ -167,7 +168,7 @@ def enrich(
         if code not in in_cols:
             select.append(F.col(latest[code]).alias(code))
     if keep_bar_no:
-        select.append(F.col(BAR))
+        select += [F.col(BAR), F.col(NROWS)]
     return df.select(*select)
 
 
