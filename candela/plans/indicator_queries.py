@@ -178,7 +178,7 @@ SELECT Ticker, TradingDate, bar_no,
 FROM b
 """
 
-RSI_14_SQL = SERIES_SQL + """,
+RSI_14_SQL = SERIES_SQL.replace("WITH src", "WITH RECURSIVE src", 1) + """,
 d AS (
   SELECT Ticker, TradingDate, bar_no,
          coalesce(c - lag(c) OVER (PARTITION BY Ticker ORDER BY bar_no), 0) AS dl FROM s
@@ -197,7 +197,7 @@ SELECT Ticker, TradingDate, bar_no,
 FROM r
 """
 
-ATR_14_SQL = SERIES_SQL + """,
+ATR_14_SQL = SERIES_SQL.replace("WITH src", "WITH RECURSIVE src", 1) + """,
 t AS (
   SELECT Ticker, TradingDate, bar_no,
          greatest(h - l, abs(h - lag(c) OVER f), abs(l - lag(c) OVER f)) AS tr
