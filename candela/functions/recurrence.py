@@ -106,8 +106,12 @@ def _summarize_chunk(x: np.ndarray, alpha: float) -> tuple:
     return (True, first, float(x[first]), a_rest, b_rest, trail, cnt)
 
 
-def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int) -> DataFrame:
-    """Add one column per job to a chunked frame (context rows already removed)."""
+def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int, single_chunk: bool = False) -> DataFrame:
+    """Add one column per job to a chunked frame (context rows already removed).
+
+    With ``single_chunk`` (no series spans chunks) every chunk starts a
+    series, so the summary and seed passes are skipped.
+    """
     if not jobs:
         return df
     gcols = group_cols(key)
@@ -193,9 +197,14 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int)
             result = result.append_column(job.target, pa.array(y, type=pa.float64(), from_pandas=True))
         return result.cast(arrow_out)
 
+    if single_chunk:
+        return df.groupBy(*gcols).applyInArrow(lambda t: apply(t, _NO_SEED), out_schema)
     return df.groupBy(*gcols).cogroup(seeds.groupBy(*gcols)).applyInArrow(apply, out_schema)
 
 
+_NO_SEED = pa.table({"_": pa.array([], type=pa.int8())})
+
+
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 

@@ -132,7 +132,8 @@ def enrich(
         df = df.where(F.col(key).isNotNull())
 
     steps, latest = plan_specs(df.select(*in_cols), specs)
-    df = number_bars(df, skey, list(order), POS, partitions)
+    stats: dict = {}
+    df = number_bars(df, skey, list(order), POS, partitions, stats)
 
     # Working copies of raw inputs: double, NaN as NULL.
     raw_inputs = {c for st in steps if st.ok for c in st.inputs.values() if c in in_cols}
@@ -146,7 +147,7 @@ def enrich(
 
     levels = sorted({st.level for st in steps if st.ok})
     for pos_, lvl in enumerate(levels):
-        df = _run_level(df, skey, [st for st in steps if st.ok and st.level == lvl], chunk_rows)
+        df = _run_level(df, skey, [st for st in steps if st.ok and st.level == lvl], chunk_rows, stats["max_series_rows"])
         if pos_ < len(levels) - 1:
             df = materialize(df)
 
@@ -188,11 +189,12 @@ def _lookback(st: _Step) -> int:
     return 0
 
 
-def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int) -> DataFrame:
+def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, longest: int) -> DataFrame:
     lookback = max((_lookback(st) for st in steps), default=0)
     # ATR seeds from its first `window` rows, which must sit in the first chunk.
     first_rows = max((st.n("window") for st in steps if st.spec.indicator == "atr"), default=0)
     chunk_rows = max(chunk_rows, 4 * lookback + 4, first_rows + 1)
+    single = longest <= chunk_rows
     df = chunk_layout(df, chunk_rows, lookback)
     w = series_window(key)
     bar = F.col(BAR)
@@ -336,13 +338,15 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int) ->
                     done.append(target)
             final = [(t, v) for t, v in final if t not in done]
 
-    df = add_running_sums(df, key, running, chunk_rows)
-    df = run_ema_stage(df, key, jobs1, chunk_rows)
+    df = add_running_sums(df, key, running, chunk_rows, single)
+    df = run_ema_stage(df, key, jobs1, chunk_rows, single)
     for name, val in post1:
         df = df.withColumn(name, val)
     if jobs2:
-        df = materialize(df)
-        df = run_ema_stage(df, key, jobs2, chunk_rows)
+        if not single:
+            # The signal's seeds read the first stage's output; write it once.
+            df = materialize(df)
+        df = run_ema_stage(df, key, jobs2, chunk_rows, single)
     for name, val in post2:
         df = df.withColumn(name, val)
 

@@ -33,11 +33,15 @@ _MID = "_mid"
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
-def number_bars(df: DataFrame, key: str, order: list[str], pos: str, partitions: int | None = None) -> DataFrame:
+def number_bars(
+    df: DataFrame, key: str, order: list[str], pos: str, partitions: int | None = None, stats: dict | None = None
+) -> DataFrame:
     """Add ``bar_no`` (1-based position in its series) and ``_series_rows``.
 
     ``key`` must be non-NULL. Ties on ``order`` are broken by ``pos``, which
     must be unique, so the numbering is deterministic and survives recomputation.
+    When ``stats`` is given it receives ``max_series_rows``, read from the
+    small per-partition count table.
     """
     nparts = partitions or shuffle_partitions(df.sparkSession)
     sort_cols = [key, *order, pos]
@@ -54,6 +58,8 @@ def number_bars(df: DataFrame, key: str, order: list[str], pos: str, partitions:
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         F.sum("_n").over(Window.partitionBy(key)).alias(NROWS),
     )
+    if stats is not None:
+        stats["max_series_rows"] = segs.agg(F.max(NROWS)).first()[0] or 0
     out = lay.join(segs, [_SEG, key])
     out = out.withColumn(BAR, F.col("_off") + F.col(_MID) - F.col("_m0") + F.lit(1))
     return out.drop(_SEG, _MID, "_m0", "_off")
@@ -92,11 +98,14 @@ def series_window(key: str) -> Window:
     return Window.partitionBy(*group_cols(key)).orderBy(BAR)
 
 
-def add_running_sums(df: DataFrame, key: str, terms: dict[str, Column], chunk_rows: int) -> DataFrame:
+def add_running_sums(
+    df: DataFrame, key: str, terms: dict[str, Column], chunk_rows: int, single_chunk: bool = False
+) -> DataFrame:
     """Add running totals from row 1 of each series; drops the context rows.
 
     ``terms`` maps output names to per-row terms (NULL counts as 0). ``df``
-    must be chunked and carry its context rows.
+    must be chunked and carry its context rows. With ``single_chunk`` (no
+    series spans chunks) the earlier-chunk offsets are skipped.
     """
     if not terms:
         return df.where(~F.col(CTX))
@@ -107,6 +116,8 @@ def add_running_sums(df: DataFrame, key: str, terms: dict[str, Column], chunk_ro
     for name in terms:
         df = df.withColumn(name, F.coalesce(F.sum(tnames[name]).over(run), F.lit(0)))
     df = df.where(~F.col(CTX))
+    if single_chunk:
+        return df.drop(*tnames.values())
     gcols = group_cols(key)
     # Totals of every chunk that has a successor; the last chunk needs none.
     totals = (
