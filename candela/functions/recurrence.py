@@ -44,10 +44,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class EmaJob:
+    """An average of ``source`` (minus ``minus`` when given) written to ``target``.
+
+    ``source`` and ``minus`` may name targets of earlier jobs of the same
+    pass, which lets one kernel pass chain averages (the MACD signal line).
+    """
+
     source: str
     alpha: float
     target: str
     min_periods: int = 0
+    minus: str | None = None
 
 
 def _gap_cap(alpha: float) -> int:
@@ -116,7 +123,10 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
         return df
     gcols = group_cols(key)
     key_fields = [df.schema[c] for c in gcols]
-    sources = sorted({j.source for j in jobs})
+    targets = {j.target for j in jobs}
+    sources = sorted({c for j in jobs for c in (j.source, j.minus) if c and c not in targets})
+    if not single_chunk and any(j.source in targets or j.minus for j in jobs):
+        raise ValueError("chained averages need single-chunk series; run them as a later stage")
 
     # 1. Summaries of chunks that have a successor.
     summary_schema = T.StructType(
@@ -181,8 +191,15 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
         order = np.argsort(left.column(BAR).to_numpy(), kind="stable")
         result = left.take(pa.array(order))
         seed = right.to_pylist()[0] if right.num_rows else None
+        done: dict[str, np.ndarray] = {}
+
+        def values(name):
+            return done[name] if name in done else _values(left, name, order)
+
         for i, job in enumerate(jobs):
-            x = _values(left, job.source, order)
+            x = values(job.source)
+            if job.minus:
+                x = x - values(job.minus)
             started = bool(seed and seed[f"ss{i}"])
             nobs0 = int(seed[f"sn{i}"]) if seed else 0
             if started:
@@ -194,6 +211,7 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
             if job.min_periods > 0:
                 seen = nobs0 + np.cumsum(~np.isnan(x))
                 y = np.where(seen >= job.min_periods, y, np.nan)
+            done[job.target] = y
             result = result.append_column(job.target, pa.array(y, type=pa.float64(), from_pandas=True))
         return result.cast(arrow_out)
 

@@ -205,6 +205,7 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
     running: dict[str, Column] = {}
     jobs1: list[EmaJob] = []
     jobs2: list[EmaJob] = []
+    chained: list[EmaJob] = []  # jobs2 computed inside the first pass when series are single-chunk
     post1: list = []
     post2: list = []
     final: list = []  # (column, value, warmup)
@@ -311,6 +312,7 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             need_signal = any(m in ("macd_signal", "macd_diff") for m, _, _ in st.outputs)
             if need_signal:
                 jobs2.append(EmaJob(tmp + "line", 2.0 / (sign + 1), tmp + "sig", sign))
+                chained.append(EmaJob(tmp + "f", 2.0 / (sign + 1), tmp + "sig", sign, minus=tmp + "s"))
                 post2.append((tmp + "hist", F.col(tmp + "line") - F.col(tmp + "sig")))
                 final += [(out.get("macd_signal"), F.col(tmp + "sig")), (out.get("macd_diff"), F.col(tmp + "hist"))]
             final += [(out.get("macd"), F.col(tmp + "line"))]
@@ -339,6 +341,9 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             final = [(t, v) for t, v in final if t not in done]
 
     df = add_running_sums(df, key, running, chunk_rows, single)
+    if single and jobs2:
+        # One pass: the signal averages read the fast and slow averages in the kernel.
+        jobs1, jobs2 = jobs1 + chained, []
     df = run_ema_stage(df, key, jobs1, chunk_rows, single)
     for name, val in post1:
         df = df.withColumn(name, val)
