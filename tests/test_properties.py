@@ -62,7 +62,9 @@ def test_empty_input_keeps_full_schema(spark, sf001):
     assert out.count() == 0 and out.columns[-17:] == list(DEFAULT_CODES)
 
 
-def test_plan_has_no_window_keyed_on_the_ticker_alone(spark, sf001):
+def test_plan_windows_over_bars_are_keyed_on_chunks(spark, sf001):
+    """Every window ordered by bar position is partitioned by (ticker, chunk), never the ticker alone."""
     plan = enrich(_bars(spark, sf001))._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" not in plan.lower() or "hashpartitioning(Ticker" in plan
-    assert "windowspecdefinition(Ticker#" not in plan.replace(", _series_rows", "")
+    specs = [part.split("specifiedwindowframe")[0] for part in plan.split("windowspecdefinition(")[1:]]
+    over_bars = [sp for sp in specs if "bar_no" in sp]
+    assert over_bars and all("_chunk" in sp for sp in over_bars)
