@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from candela.functions.columns import no_nan
-from candela.operators.sequence import CHUNK, CTX, NROWS, chunk_layout, last_chunk, number_bars, series_window
+from candela.operators.sequence import CHUNK, CTX, NROWS, chunk_layout, last_chunk, sequence_bars, series_window
 
 PRICES = ("Open", "High", "Low", "Close")
 
@@ -119,7 +119,7 @@ def late_arrivals(
     rows = df.where(F.col(key).isNotNull())
     delay = (F.unix_micros(F.col(received_col).cast("timestamp")) - F.unix_micros(F.col(time_col).cast("timestamp"))) / 1e6
     rows = rows.withColumn("_delay", delay).withColumn("_t", F.unix_micros(F.col(time_col).cast("timestamp")))
-    numbered = number_bars(rows.select(key, received_col, pos, "_delay", "_t"), key, [received_col], pos)
+    numbered, _ = sequence_bars(rows.select(key, received_col, pos, "_delay", "_t"), key, [received_col], pos, chunk_rows)
     lay = chunk_layout(numbered, chunk_rows, 0)
     w_before = series_window(key).rowsBetween(Window.unboundedPreceding, -1)
     lay = lay.withColumn("_max_before", F.max("_t").over(w_before)).where(~F.col(CTX))

@@ -35,7 +35,7 @@ from candela.operators.sequence import (
     NROWS,
     add_running_sums,
     chunk_layout,
-    number_bars,
+    sequence_bars,
     series_window,
 )
 from candela.session import materialize
@@ -132,8 +132,7 @@ def enrich(
         df = df.where(F.col(key).isNotNull())
 
     steps, latest = plan_specs(df.select(*in_cols), specs)
-    stats: dict = {}
-    df = number_bars(df, skey, list(order), POS, partitions, stats)
+    df, longest = sequence_bars(df, skey, list(order), POS, chunk_rows, partitions)
 
     # Working copies of raw inputs: double, NaN as NULL.
     raw_inputs = {c for st in steps if st.ok for c in st.inputs.values() if c in in_cols}
@@ -147,7 +146,7 @@ def enrich(
 
     levels = sorted({st.level for st in steps if st.ok})
     for pos_, lvl in enumerate(levels):
-        df = _run_level(df, skey, [st for st in steps if st.ok and st.level == lvl], chunk_rows, stats["max_series_rows"])
+        df = _run_level(df, skey, [st for st in steps if st.ok and st.level == lvl], chunk_rows, longest)
         if pos_ < len(levels) - 1:
             df = materialize(df)
 

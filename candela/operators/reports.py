@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from candela.operators.sequence import BAR, NROWS, number_bars
+from candela.operators.sequence import BAR, DEFAULT_CHUNK_ROWS, NROWS, sequence_bars
 from candela.specs import INDICATOR_PREFIX
 
 WARM_ROWS = 34  # series length at which every default indicator can hold a value
@@ -73,12 +73,13 @@ def rank_desc_within(df: DataFrame, group: str, value: str, pos: str = "_pos") -
     """Competition rank of ``value`` (descending) and group size, per ``group``.
 
     ``rank`` = 1 + rows of the group with a strictly larger value. The
-    numbering is the skew-safe range layout, so one large group is spread over
-    many tasks; equal values take the smallest position of their run.
+    numbering switches to the range layout when a group outgrows a chunk, so
+    one large group is spread over many tasks; equal values take the smallest
+    position of their run.
     """
     neg = "_neg_value"
     df = df.drop(BAR, NROWS).withColumn(neg, -F.col(value))
-    numbered = number_bars(df, group, [neg], pos)
+    numbered, _ = sequence_bars(df, group, [neg], pos, DEFAULT_CHUNK_ROWS)
     first = numbered.groupBy(group, neg).agg(F.min(BAR).alias("rank"))
     out = numbered.join(first, [group, neg]).withColumnRenamed(NROWS, "day_count")
     return out.drop(neg, BAR)

@@ -65,6 +65,39 @@ def number_bars(
     return out.drop(_SEG, _MID, "_m0", "_off")
 
 
+def longest_series(df: DataFrame, key: str) -> int:
+    """Rows of the longest series: one count per key, combined map-side."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+
+
+def number_short_bars(df: DataFrame, key: str, order: list[str], pos: str) -> DataFrame:
+    """``bar_no`` and ``_series_rows`` by windows keyed on the series.
+
+    Only for series known to fit one chunk: each window partition then holds
+    a bounded number of rows, and the hash layout on the key also serves the
+    later (key, chunk) windows and kernels without another exchange.
+    """
+    ordered = Window.partitionBy(key).orderBy(*order, pos)
+    return df.withColumn(BAR, F.row_number().over(ordered).cast("long")).withColumn(
+        NROWS, F.count(F.lit(1)).over(Window.partitionBy(key))
+    )
+
+
+def sequence_bars(
+    df: DataFrame, key: str, order: list[str], pos: str, chunk_rows: int, partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """Number bars with the cheapest layout that keeps every task bounded.
+
+    Returns the numbered frame and the longest series length. Series that
+    all fit one chunk are numbered by a window keyed on the series; otherwise
+    the range-partitioned numbering spreads long series over many tasks.
+    """
+    longest = longest_series(df, key)
+    if longest <= chunk_rows:
+        return number_short_bars(df, key, order, pos), longest
+    return number_bars(df, key, order, pos, partitions), longest
+
+
 def group_cols(key: str) -> list[str]:
     """Grouping of chunked work. ``_series_rows`` is constant per series; it is
     part of the key so filters on it pass below the windows."""
