@@ -1,30 +1,32 @@
 """Exponential moving averages over chunked series, exact across chunk borders.
 
-The average follows the usual recursive form: it starts at the first
-non-missing value, then ``y = ((1-a)^k * y_prev + a*x) / ((1-a)^k + a)`` where
-``k`` is the number of rows since the previous observation (1 without gaps);
-a missing value holds ``y``. For a fixed pattern of gaps that update is affine
-in the incoming ``y``, so a chunk maps its incoming state to its outgoing state
-with two numbers ``(A, B)``.
+Three update forms are supported, each evaluated in exactly the stated order:
 
-A stage runs in three steps, all keyed on (series, chunk):
+* ``ema``: starts at the first non-missing value, then ``y + a*(x - y)``; a
+  missing value holds ``y``, and the next value after ``g`` missing ones gives
+  ``(b*y + a*x)/(b + a)`` with ``b = (1-a)^(g+1)``;
+* ``wilder``: ``y*(n-1)/n + x/n`` (the RSI averages);
+* ``atr``: ``((n-1)*y + x)/n`` (average true range).
+
+For a fixed pattern of gaps every update is affine in the incoming ``y``, so
+a chunk maps its incoming state to its outgoing state with two numbers
+``(A, B)``. A stage runs in three steps, all keyed on (series, chunk):
 
 1. ``summarize``: each chunk that has a successor reports its first
    observation, its ``(A, B)`` after that observation, its leading and trailing
    gap lengths and its observation count. Arrow kernel over bounded groups.
 2. ``scan``: per series, fold the small table of chunk summaries in chunk
    order and emit each chunk's incoming state.
-3. ``apply``: each chunk runs the recurrence from its incoming state, seeded
-   by prefixing the state to the chunk's values, and masks rows seen before
-   ``min_periods`` observations.
+3. ``apply``: each chunk runs the recurrence from its incoming state and
+   masks rows seen before ``min_periods`` observations.
 
-Inside a chunk the recurrence is pandas' exponentially weighted mean
-(``adjust=False``), which implements exactly this gap rule in compiled code.
+Inside a chunk the recurrence is a plain sequential loop, so results are
+bit-identical to a row-by-row evaluation; a chunk's incoming state comes from
+the affine fold and is exact up to rounding.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from dataclasses import dataclass
 
@@ -55,23 +57,59 @@ class EmaJob:
     target: str
     min_periods: int = 0
     minus: str | None = None
-
-
-def _gap_cap(alpha: float) -> int:
-    """Beyond this many rows the old value's weight is below 1e-40 of the new one."""
-    if alpha >= 1.0:
-        return 1
-    return int(math.ceil(math.log(1e-40) / math.log1p(-alpha))) + 1
-
-
-def _values(table: pa.Table, name: str, order: np.ndarray) -> np.ndarray:
-    col = table.column(name).cast(pa.float64())
-    arr = pc.fill_null(col, np.nan).to_numpy()
-    return arr[order]
-
-
-def _ewm(v: np.ndarray, alpha: float) -> np.ndarray:
-    return pd.Series(v, dtype="float64").ewm(alpha=alpha, adjust=False, ignore_na=False).mean().to_numpy()
+    form: str = "ema"
+
+    @property
+    def n(self) -> float:
+        return 1.0 / self.alpha
+
+
+def _values(table: pa.Table, name: str, order: np.ndarray) -> list:
+    col = pc.take(table.column(name).cast(pa.float64()), pa.array(order))
+    return col.to_pylist()
+
+
+def _step(job: EmaJob, y: float, x: float, gap: int) -> float:
+    """One update of a started average by observation ``x`` after ``gap`` missing rows."""
+    if job.form == "wilder":
+        n = job.n
+        return y * (n - 1) / n + x / n
+    if job.form == "atr":
+        n = job.n
+        return ((n - 1) * y + x) / n
+    a = job.alpha
+    if gap == 0:
+        return y + a * (x - y)
+    b = (1.0 - a) ** (gap + 1)
+    return (b * y + a * x) / (b + a)
+
+
+def _coef(job: EmaJob, gap: int) -> float:
+    """Weight of the incoming value in one update (the affine slope)."""
+    if job.form in ("wilder", "atr"):
+        return (job.n - 1) / job.n
+    a = job.alpha
+    if gap == 0:
+        return 1.0 - a
+    b = (1.0 - a) ** (gap + 1)
+    return b / (b + a)
+
+
+def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list, float, bool, int]:
+    """Run the recurrence over ``xs`` (None = missing) from a state; returns outputs and the end state."""
+    out = []
+    append = out.append
+    for x in xs:
+        if x is None:
+            if started:
+                gap += 1
+        elif not started:
+            y, started, gap = x, True, 0
+        else:
+            y = _step(job, y, x, gap)
+            gap = 0
+        append(y if started else None)
+    return out, y, started, gap
 
 
 def _summary_fields(i: int) -> list[T.StructField]:
@@ -95,22 +133,18 @@ def _seed_fields(i: int) -> list[T.StructField]:
     ]
 
 
-def _summarize_chunk(x: np.ndarray, alpha: float) -> tuple:
-    n = len(x)
-    obs = ~np.isnan(x)
-    cnt = int(obs.sum())
-    if cnt == 0:
+def _summarize_chunk(job: EmaJob, xs: list) -> tuple:
+    n = len(xs)
+    idx = [i for i, x in enumerate(xs) if x is not None]
+    if not idx:
         return (False, n, None, 1.0, 0.0, n, 0)
-    idx = np.flatnonzero(obs)
-    first = int(idx[0])
-    gaps = np.diff(idx).astype("float64")
-    w = np.power(1.0 - alpha, gaps)
-    a_rest = float(np.prod(w / (w + alpha))) if len(gaps) else 1.0
-    v = x[first:].copy()
-    v[0] = 0.0
-    b_rest = float(_ewm(v, alpha)[-1])
-    trail = n - 1 - int(idx[-1])
-    return (True, first, float(x[first]), a_rest, b_rest, trail, cnt)
+    first = idx[0]
+    slope = 1.0
+    for prev, cur in zip(idx, idx[1:]):
+        slope *= _coef(job, cur - prev - 1)
+    _, b_rest, _, _ = _run(job, xs[first + 1:], 0.0, True, 0)
+    trail = n - 1 - idx[-1]
+    return (True, first, xs[first], slope, b_rest, trail, len(idx))
 
 
 def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int, single_chunk: bool = False) -> DataFrame:
@@ -138,7 +172,7 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
         row = {c: [table.column(c)[0].as_py()] for c in gcols}
         row["_n"] = [table.num_rows]
         for i, job in enumerate(jobs):
-            vals = _summarize_chunk(_values(table, job.source, order), job.alpha)
+            vals = _summarize_chunk(job, _values(table, job.source, order))
             for name, val in zip("hlxabtc", vals):
                 row[f"{name}{i}"] = [val]
         return pa.Table.from_pydict(row, schema=_arrow_schema(summary_schema))
@@ -152,17 +186,13 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK)
         out = {c: [] for c in seed_schema.fieldNames()}
-        state = [[math.nan, False, 0, 0] for _ in jobs]  # y, started, rows since last obs, observations
+        state = [[0.0, False, 0, 0] for _ in jobs]  # y, started, rows since last obs, observations
         for r in pdf.to_dict("records"):
             for i, job in enumerate(jobs):
                 y, started, g, nobs = state[i]
                 if r[f"h{i}"]:
                     x1, lead = r[f"x{i}"], int(r[f"l{i}"])
-                    if started:
-                        w = (1.0 - job.alpha) ** min(g + lead + 1, _gap_cap(job.alpha))
-                        y_first = y if y == x1 else (w * y + job.alpha * x1) / (w + job.alpha)
-                    else:
-                        y_first = x1
+                    y_first = _step(job, y, x1, g + lead) if started else x1
                     y = r[f"a{i}"] * y_first + r[f"b{i}"]
                     started, g = True, int(r[f"t{i}"])
                 else:
@@ -191,7 +221,7 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
         order = np.argsort(left.column(BAR).to_numpy(), kind="stable")
         result = left.take(pa.array(order))
         seed = right.to_pylist()[0] if right.num_rows else None
-        done: dict[str, np.ndarray] = {}
+        done: dict[str, list] = {}
 
         def values(name):
             return done[name] if name in done else _values(left, name, order)
@@ -199,20 +229,21 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
         for i, job in enumerate(jobs):
             x = values(job.source)
             if job.minus:
-                x = x - values(job.minus)
-            started = bool(seed and seed[f"ss{i}"])
-            nobs0 = int(seed[f"sn{i}"]) if seed else 0
-            if started:
-                gap = min(int(seed[f"sg{i}"]), _gap_cap(job.alpha))
-                v = np.concatenate([[seed[f"sy{i}"]], np.full(gap, np.nan), x])
-                y = _ewm(v, job.alpha)[1 + gap:]
+                x = [None if p is None or q is None else p - q for p, q in zip(x, values(job.minus))]
+            if seed:
+                y0, started, gap, nobs = seed[f"sy{i}"], bool(seed[f"ss{i}"]), int(seed[f"sg{i}"]), int(seed[f"sn{i}"])
             else:
-                y = _ewm(x, job.alpha)
+                y0, started, gap, nobs = 0.0, False, 0, 0
+            y, _, _, _ = _run(job, x, y0 if y0 is not None else 0.0, started, gap)
             if job.min_periods > 0:
-                seen = nobs0 + np.cumsum(~np.isnan(x))
-                y = np.where(seen >= job.min_periods, y, np.nan)
+                seen = nobs
+                masked = []
+                for xv, yv in zip(x, y):
+                    seen += xv is not None
+                    masked.append(yv if seen >= job.min_periods else None)
+                y = masked
             done[job.target] = y
-            result = result.append_column(job.target, pa.array(y, type=pa.float64(), from_pandas=True))
+            result = result.append_column(job.target, pa.array(y, type=pa.float64()))
         return result.cast(arrow_out)
 
     if single_chunk:

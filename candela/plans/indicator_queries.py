@@ -217,3 +217,51 @@ r AS (
 SELECT t.Ticker, t.TradingDate, t.bar_no, r.atr AS crma_ta_vlt_c_atr_14d
 FROM t LEFT JOIN r ON r.Ticker = t.Ticker AND r.bar_no = t.bar_no
 """
+
+
+def _ema_step(y: str, g: str, x: str, a: str) -> tuple[str, str]:
+    """SQL for one step of the gap-aware exponential average: new value, new gap count."""
+    b = f"pow(1 - {a}, {g} + 1)"
+    value = (
+        f"CASE WHEN {y} IS NULL THEN {x} WHEN {x} IS NULL THEN {y} WHEN {g} = 0 THEN {y} + {a} * ({x} - {y}) "
+        f"ELSE ({b} * {y} + {a} * {x}) / ({b} + {a}) END"
+    )
+    gap = f"CASE WHEN {y} IS NULL THEN 0 WHEN {x} IS NULL THEN {g} + 1 ELSE 0 END"
+    return value, gap
+
+
+_F, _FW = _ema_step("r.f", "r.fw", "s.c", "(2e0 / 13)")
+_S, _SW = _ema_step("r.sl", "r.sw", "s.c", "(2e0 / 27)")
+_G, _GW = _ema_step("g", "gw", "line", "(2e0 / 10)")
+
+MACD_12_26_9_SQL = SERIES_SQL.replace("WITH src", "WITH RECURSIVE src", 1) + f""",
+r AS (
+  SELECT Ticker, TradingDate, bar_no,
+         c AS f, 0 AS fw, CASE WHEN c IS NULL THEN 0 ELSE 1 END AS fn,
+         c AS sl, 0 AS sw, CASE WHEN c IS NULL THEN 0 ELSE 1 END AS sn,
+         CAST(NULL AS DOUBLE) AS g, 0 AS gw, 0 AS gn
+  FROM s WHERE bar_no = 1
+  UNION ALL
+  SELECT Ticker, TradingDate, bar_no, f, fw, fn, sl, sw, sn,
+         {_G} AS g, {_GW} AS gw, gn + CASE WHEN line IS NULL THEN 0 ELSE 1 END AS gn
+  FROM (
+    SELECT *, CASE WHEN fn >= 12 AND sn >= 26 THEN f - sl END AS line
+    FROM (
+      SELECT s.Ticker, s.TradingDate, s.bar_no,
+             {_F} AS f, {_FW} AS fw, r.fn + CASE WHEN s.c IS NULL THEN 0 ELSE 1 END AS fn,
+             {_S} AS sl, {_SW} AS sw, r.sn + CASE WHEN s.c IS NULL THEN 0 ELSE 1 END AS sn,
+             r.g, r.gw, r.gn
+      FROM r JOIN s ON s.Ticker = r.Ticker AND s.bar_no = r.bar_no + 1
+    )
+  )
+),
+o AS (
+  SELECT Ticker, TradingDate, bar_no,
+         CASE WHEN bar_no >= 26 AND fn >= 12 AND sn >= 26 THEN f - sl END AS line,
+         CASE WHEN bar_no >= 26 AND gn >= 9 THEN g END AS signal
+  FROM r
+)
+SELECT Ticker, TradingDate, bar_no, line AS crma_ta_mom_c_macd_12_26, signal AS crma_ta_mom_c_macds_9d,
+       line - signal AS crma_ta_mom_c_macdh_12_26_9
+FROM o
+"""

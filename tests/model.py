@@ -20,21 +20,33 @@ def _mask(vals, n):
 
 def ema(xs, n=None, alpha=None, min_periods=0):
     a = alpha if alpha is not None else 2.0 / (n + 1)
-    y, w, seen, out = None, 1.0, 0, []
+    y, gap, seen, out = None, 0, 0, []
     for x in xs:
-        if y is not None:
-            w *= 1 - a
-        if x is not None:
+        if x is None:
+            if y is not None:
+                gap += 1
+        else:
             seen += 1
             if y is None:
                 y = x
-            elif y != x:
-                y = (w * y + a * x) / (w + a)
-            w = 1.0
+            elif gap == 0:
+                y = y + a * (x - y)
+            else:
+                b = (1 - a) ** (gap + 1)
+                y = (b * y + a * x) / (b + a)
+            gap = 0
         out.append(y if seen >= min_periods else None)
     return out
 
 
+def wilder(xs, n):
+    y, out = None, []
+    for x in xs:
+        y = x if y is None else y * (n - 1) / n + x / n
+        out.append(y)
+    return out
+
+
 def rsi(close, n=14):
     c = _clean(close)
     us, ds = [], []
@@ -42,7 +54,7 @@ def rsi(close, n=14):
         d = 0.0 if i == 0 or x is None or c[i - 1] is None else x - c[i - 1]
         us.append(max(d, 0.0))
         ds.append(max(-d, 0.0))
-    U, D = ema(us, alpha=1.0 / n), ema(ds, alpha=1.0 / n)
+    U, D = wilder(us, n), wilder(ds, n)
     out = [100.0 if d == 0 else 100.0 - 100.0 / (1.0 + u / d) for u, d in zip(U, D)]
     return _mask(out, n)
 
@@ -208,7 +220,7 @@ def atr(high, low, close, n=14):
                 dead = True
                 out.append(None)
             else:
-                y = (y * (n - 1) + tr[i]) / n
+                y = ((n - 1) * y + tr[i]) / n
                 out.append(y)
     return out
 

@@ -20,6 +20,7 @@ KEYED = {
     "vwap_20": (iq.vwap_20, iq.VWAP_20_SQL),
     "bollinger_20_2": (iq.bollinger_20_2, iq.BOLLINGER_20_2_SQL),
     "atr_14": (iq.atr_14, iq.ATR_14_SQL),
+    "macd_12_26_9": (iq.macd_12_26_9, iq.MACD_12_26_9_SQL),
 }
 
 UNKEYED = {
@@ -28,6 +29,12 @@ UNKEYED = {
     "warmup_mask": (reports.warmup_mask, reports.WARMUP_MASK_SQL, ["spec_id"]),
     "dedupe_latest_bars": (quality.dedupe_latest_bars, quality.DEDUPE_LATEST_BARS_SQL, ["Ticker", "TradingDate"]),
     "bar_quality_report": (quality.bar_quality_report, quality.BAR_QUALITY_REPORT_SQL, ["Ticker"]),
+    "rsi_extreme_screen": (reports.rsi_extreme_screen, reports.RSI_EXTREME_SCREEN_SQL, ["Ticker"]),
+    "top_momentum_tickers": (reports.top_momentum_tickers, reports.TOP_MOMENTUM_TICKERS_SQL, ["rank"]),
+    "cross_sectional_rsi_rank": (reports.cross_sectional_rsi_rank, reports.CROSS_SECTIONAL_RSI_RANK_SQL, ["Ticker", "bar_no"]),
+    "macd_crossovers": (reports.macd_crossovers, reports.MACD_CROSSOVERS_SQL, ["Ticker", "bar_no"]),
+    "bollinger_band_breaks": (reports.bollinger_band_breaks, reports.BOLLINGER_BAND_BREAKS_SQL, ["Ticker", "bar_no"]),
+    "late_arrival_report": (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL, ["Ticker"]),
     "resample_seconds_to_minutes": (
         quality.resample_seconds_to_minutes,
         quality.RESAMPLE_SECONDS_TO_MINUTES_SQL,
