@@ -265,3 +265,60 @@ SELECT Ticker, TradingDate, bar_no, line AS crma_ta_mom_c_macd_12_26, signal AS
        line - signal AS crma_ta_mom_c_macdh_12_26_9
 FROM o
 """
+
+
+DEFAULT_INDICATOR_SQL = (
+    ("rsi", RSI_14_SQL, ["crma_ta_mom_c_rsi_14d"]),
+    ("sto", STOCHASTIC_14_3_SQL, ["crma_ta_mom_c_stochk_14d", "crma_ta_mom_c_stochd_14d"]),
+    ("wr", WILLIAMS_R_14_SQL, ["crma_ta_mom_c_wr_14d"]),
+    ("macd", MACD_12_26_9_SQL, ["crma_ta_mom_c_macd_12_26", "crma_ta_mom_c_macds_9d", "crma_ta_mom_c_macdh_12_26_9"]),
+    ("roc", ROC_12_SQL, ["crma_ta_mom_c_roc_12d"]),
+    ("obv", OBV_SQL, ["crma_ta_vol_c_obv"]),
+    ("cmf", CMF_20_SQL, ["crma_ta_vol_cmf_20d"]),
+    ("adi", ADI_SQL, ["crma_ta_vol_adi"]),
+    ("eom", EOM_14_SQL, ["crma_ta_vol_eom_14d"]),
+    ("vwap", VWAP_20_SQL, ["crma_ta_vol_vwap_20d"]),
+    ("bb", BOLLINGER_20_2_SQL, ["crma_ta_vlt_c_bbh_20d", "crma_ta_vlt_c_bbl_20d", "crma_ta_vlt_c_bbw_20d"]),
+    ("atr", ATR_14_SQL, ["crma_ta_vlt_c_atr_14d"]),
+)
+
+
+def enriched_sql(table: str = "daily_bars", order: str = "TradingDate, pos", parts=DEFAULT_INDICATOR_SQL, keep_bar_no=False) -> str:
+    """SQL for the enriched rows of ``table``: input columns, then the indicator columns.
+
+    ``order`` is the series order inside a ticker (``pos`` is the file position).
+    """
+
+    def adapt(sql: str) -> str:
+        return sql.replace("FROM daily_bars", f"FROM {table}").replace(
+            "ORDER BY TradingDate, pos) AS bar_no", f"ORDER BY {order}) AS bar_no"
+        )
+
+    ctes = ",\n".join(f"{name} AS ({adapt(sql)})" for name, sql, _ in parts)
+    cols = ", ".join(f"{name}.{c}" for name, _, cs in parts for c in cs)
+    joins = "\n".join(f"LEFT JOIN {name} ON {name}.Ticker = b.Ticker AND {name}.bar_no = b.bar_no" for name, _, _ in parts)
+    bar = ", b.bar_no" if keep_bar_no else ""
+    return f"""
+WITH base AS (SELECT *, row_number() OVER () AS pos FROM {table}),
+b AS (
+  SELECT * EXCLUDE (pos), row_number() OVER (PARTITION BY Ticker ORDER BY {order}) AS bar_no
+  FROM base WHERE Ticker IS NOT NULL
+),
+{ctes}
+SELECT b.* EXCLUDE (bar_no), {cols}{bar}
+FROM b
+{joins}
+"""
+
+
+ENRICHED_DAILY_SQL = enriched_sql()
+ENRICHED_DAILY_IN_FILE_ORDER_SQL = enriched_sql(order="pos")
+ENRICHED_SINCE_DATE_SQL = f"SELECT * FROM ({ENRICHED_DAILY_SQL}) WHERE TradingDate >= DATE '2026-07-01'"
+ENRICHED_DAILY_TWICE_SQL = f"{ENRICHED_DAILY_SQL} UNION ALL {ENRICHED_DAILY_SQL}"
+ENRICHED_INTRADAY_SQL = enriched_sql("second_bars")
+MOMENTUM_RECURRENCES_INTRADAY_SQL = f"""
+WITH e AS ({enriched_sql("second_bars", parts=[p for p in DEFAULT_INDICATOR_SQL if p[0] in ("rsi", "macd", "atr")], keep_bar_no=True)})
+SELECT Ticker, TradingDate, bar_no, crma_ta_mom_c_rsi_14d, crma_ta_mom_c_macd_12_26, crma_ta_mom_c_macds_9d,
+       crma_ta_mom_c_macdh_12_26_9, crma_ta_vlt_c_atr_14d
+FROM e
+"""

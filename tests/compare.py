@@ -25,6 +25,10 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         # pandas shows a missing number as NaN, so NaN and NULL compare equal here.
         return None
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, (pd.Timestamp, datetime.date)):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from candela.plans import indicator_queries as iq
-from candela.plans import quality, reports
+from candela.plans import enrichment, quality, reports
 from compare import assert_same_rows, duck
 
 KEYED = {
@@ -23,6 +23,16 @@ KEYED = {
     "macd_12_26_9": (iq.macd_12_26_9, iq.MACD_12_26_9_SQL),
 }
 
+ENRICHED = {
+    "enrich_job_daily": (enrichment.enrich_job_daily, iq.ENRICHED_DAILY_SQL),
+    "enrich_since_date": (enrichment.enrich_since_date, iq.ENRICHED_SINCE_DATE_SQL),
+    "enrich_in_file_order": (enrichment.enrich_in_file_order, iq.ENRICHED_DAILY_IN_FILE_ORDER_SQL),
+    "enrich_job_intraday": (enrichment.enrich_job_intraday, iq.ENRICHED_INTRADAY_SQL),
+    "momentum_recurrences_intraday": (enrichment.momentum_recurrences_intraday, iq.MOMENTUM_RECURRENCES_INTRADAY_SQL),
+    "latest_indicator_snapshot": (reports.latest_indicator_snapshot, reports.LATEST_INDICATOR_SNAPSHOT_SQL),
+    "indicator_null_coverage": (reports.indicator_null_coverage, reports.INDICATOR_NULL_COVERAGE_SQL),
+}
+
 UNKEYED = {
     "load_summary": (reports.load_summary, reports.LOAD_SUMMARY_SQL, None),
     "load_summary_by_ticker": (reports.load_summary_by_ticker, reports.LOAD_SUMMARY_BY_TICKER_SQL, ["Ticker"]),
@@ -65,3 +75,17 @@ def test_quarantine_matches_sql(spark, sf001):
     want = duck(sf001).execute(quality.QUARANTINE_INVALID_BARS_SQL).df()
     assert sorted(got["reason"].fillna("-").value_counts().items()) == sorted(want["reason"].fillna("-").value_counts().items())
     assert len(got) == len(want)
+
+
+@pytest.mark.parametrize("name", sorted(ENRICHED))
+def test_enriched_rows_match_sql(spark, sf001, name):
+    fn, sql = ENRICHED[name]
+    got = fn(spark, sf001).toPandas()
+    want = duck(sf001).execute(sql).df()
+    want.columns = list(got.columns)
+    # Rows have no key; sort on every column, with prices rounded so that
+    # last-digit noise in the indicators cannot reorder them.
+    key = [c for c in got.columns if not c.startswith("crma_ta_") and got[c].dtype != object] or list(got.columns)[:2]
+    assert_same_rows(got, want, [c for c in key if c in ("Ticker", "TradingDate", "bar_no", "column_name")] + [
+        c for c in key if c not in ("Ticker", "TradingDate", "bar_no", "column_name")
+    ])
