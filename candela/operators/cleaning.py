@@ -17,19 +17,23 @@ def _num(c: str):
     return no_nan(F.col(c))
 
 
-def latest_versions(df: DataFrame, key: str = "Ticker", time_col: str = "TradingDate", version_col: str = "ReceivedAt") -> DataFrame:
+def latest_versions(
+    df: DataFrame, key: str = "Ticker", time_col: str = "TradingDate", version_col: str = "ReceivedAt", pos: str = "_pos"
+) -> DataFrame:
     """One row per (key, time): the version delivered last; NULL keys dropped.
 
-    Rows tied on the version column are exact repeats, so any one of them is
-    kept. ``max_by`` combines map-side, so a key with many redeliveries never
-    gathers in one task. Columns pass through unchanged (NaN stays NaN).
+    Delivery order is the version column, then the position ``pos`` when the
+    frame has one (a later position was delivered later). ``max_by`` combines
+    map-side, so a key with many redeliveries never gathers in one task.
+    Columns pass through unchanged (NaN stays NaN); ``pos`` is dropped.
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c != pos]
     rest = [c for c in cols if c not in (key, time_col)]
+    order = F.struct(F.col(version_col), F.col(pos)) if pos in df.columns else F.col(version_col)
     picked = (
         df.where(F.col(key).isNotNull())
         .groupBy(key, time_col)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(version_col)).alias("_v"))
+        .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), order).alias("_v"))
     )
     return picked.select(key, time_col, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*cols)
 

@@ -163,7 +163,7 @@ def momentum_recurrences_intraday(spark, sf_dir):
 
 
 def current_second_bars(spark, sf_dir) -> DataFrame:
-    return latest_versions(read_bars(spark, table_path(sf_dir, "second_bars")).drop(POS))
+    return latest_versions(read_bars(spark, table_path(sf_dir, "second_bars")))
 
 
 def enrich_minute_resampled(spark, sf_dir):

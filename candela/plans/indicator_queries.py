@@ -314,7 +314,7 @@ FROM b
 ENRICHED_DAILY_SQL = enriched_sql()
 ENRICHED_DAILY_IN_FILE_ORDER_SQL = enriched_sql(order="pos")
 ENRICHED_SINCE_DATE_SQL = f"SELECT * FROM ({ENRICHED_DAILY_SQL}) WHERE TradingDate >= DATE '2026-07-01'"
-ENRICHED_DAILY_TWICE_SQL = f"{ENRICHED_DAILY_SQL} UNION ALL {ENRICHED_DAILY_SQL}"
+ENRICHED_DAILY_TWICE_SQL = f"SELECT * FROM ({ENRICHED_DAILY_SQL}) UNION ALL SELECT * FROM ({ENRICHED_DAILY_SQL})"
 ENRICHED_INTRADAY_SQL = enriched_sql("second_bars")
 MOMENTUM_RECURRENCES_INTRADAY_SQL = f"""
 WITH e AS ({enriched_sql("second_bars", parts=[p for p in DEFAULT_INDICATOR_SQL if p[0] in ("rsi", "macd", "atr")], keep_bar_no=True)})
