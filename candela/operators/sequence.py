@@ -43,7 +43,9 @@ def number_bars(
     When ``stats`` is given it receives ``max_series_rows``, read from the
     small per-partition count table.
     """
-    nparts = partitions or shuffle_partitions(df.sparkSession)
+    # At least as many ranges as input splits, so each range stays about one
+    # split's size however small the configured shuffle width is.
+    nparts = partitions or max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
     sort_cols = [key, *order, pos]
     lay = df.repartitionByRange(nparts, *sort_cols).sortWithinPartitions(*sort_cols)
     # Partition id and the in-partition counter are fixed by the sorted layout.
