@@ -96,17 +96,40 @@ def _coef(job: EmaJob, gap: int) -> float:
 
 
 def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list, float, bool, int]:
-    """Run the recurrence over ``xs`` (None = missing) from a state; returns outputs and the end state."""
+    """Run the recurrence over ``xs`` (None = missing) from a state; returns outputs and the end state.
+
+    The loops are written out per form (same arithmetic as ``_step``) because
+    they run once per row.
+    """
     out = []
     append = out.append
+    if job.form in ("wilder", "atr"):
+        n = job.n
+        m = n - 1
+        wilder = job.form == "wilder"
+        for x in xs:
+            if x is None:
+                if started:
+                    gap += 1
+            elif not started:
+                y, started, gap = x, True, 0
+            else:
+                y = y * m / n + x / n if wilder else (m * y + x) / n
+                gap = 0
+            append(y if started else None)
+        return out, y, started, gap
+    a = job.alpha
     for x in xs:
         if x is None:
             if started:
                 gap += 1
         elif not started:
             y, started, gap = x, True, 0
+        elif gap == 0:
+            y = y + a * (x - y)
         else:
-            y = _step(job, y, x, gap)
+            b = (1.0 - a) ** (gap + 1)
+            y = (b * y + a * x) / (b + a)
             gap = 0
         append(y if started else None)
     return out, y, started, gap
