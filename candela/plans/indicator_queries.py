@@ -89,7 +89,7 @@ s AS (
          CASE WHEN isnan(High) THEN NULL ELSE High END AS h,
          CASE WHEN isnan(Low) THEN NULL ELSE Low END AS l,
          CASE WHEN isnan(Close) THEN NULL ELSE Close END AS c,
-         Volume AS v,
+         CASE WHEN isnan(Volume) THEN NULL ELSE Volume END AS v,
          row_number() OVER (PARTITION BY Ticker ORDER BY TradingDate, pos) AS bar_no
   FROM src WHERE Ticker IS NOT NULL
 )"""
@@ -283,29 +283,57 @@ DEFAULT_INDICATOR_SQL = (
 )
 
 
-def enriched_sql(table: str = "daily_bars", order: str = "TradingDate, pos", parts=DEFAULT_INDICATOR_SQL, keep_bar_no=False) -> str:
+VOLUME_CODES = ("crma_ta_vol_c_obv", "crma_ta_vol_cmf_20d", "crma_ta_vol_adi", "crma_ta_vol_eom_14d", "crma_ta_vol_vwap_20d")
+
+
+def enriched_sql(
+    table: str = "daily_bars",
+    order: str = "TradingDate, pos",
+    parts=DEFAULT_INDICATOR_SQL,
+    keep_bar_no=False,
+    has_ticker=True,
+    volume="bigint",
+) -> str:
     """SQL for the enriched rows of ``table``: input columns, then the indicator columns.
 
     ``order`` is the series order inside a ticker (``pos`` is the file position).
+    Without a ticker the whole table is one series; ``volume`` is the Volume
+    type (``bigint`` or ``double``), or ``None`` when the table has no Volume,
+    in which case the volume indicators are NULL.
     """
 
     def adapt(sql: str) -> str:
-        return sql.replace("FROM daily_bars", f"FROM {table}").replace(
+        sql = sql.replace("FROM daily_bars", f"FROM {table}").replace(
             "ORDER BY TradingDate, pos) AS bar_no", f"ORDER BY {order}) AS bar_no"
         )
+        if not has_ticker:
+            sql = sql.replace("SELECT *, row_number() OVER () AS pos FROM", "SELECT *, 0 AS Ticker, row_number() OVER () AS pos FROM")
+        if volume != "bigint":
+            sql = sql.replace("AS BIGINT) END AS crma_ta_vol_c_obv", "AS DOUBLE) END AS crma_ta_vol_c_obv")
+        if volume is None:
+            sql = sql.replace("CASE WHEN isnan(Volume) THEN NULL ELSE Volume END AS v,", "CAST(NULL AS BIGINT) AS v,")
+        return sql
+
+    if volume is None:
+        parts = [p for p in parts if not set(p[2]) & set(VOLUME_CODES)]
 
     ctes = ",\n".join(f"{name} AS ({adapt(sql)})" for name, sql, _ in parts)
-    cols = ", ".join(f"{name}.{c}" for name, _, cs in parts for c in cs)
+    by_code = {c: f"{name}.{c}" for name, _, cs in parts for c in cs}
+    order_codes = [c for _, _, cs in DEFAULT_INDICATOR_SQL for c in cs]
+    cols = ", ".join(by_code.get(c, f"CAST(NULL AS DOUBLE) AS {c}") for c in order_codes if c in by_code or volume is None)
     joins = "\n".join(f"LEFT JOIN {name} ON {name}.Ticker = b.Ticker AND {name}.bar_no = b.bar_no" for name, _, _ in parts)
     bar = ", b.bar_no" if keep_bar_no else ""
+    key = "Ticker" if has_ticker else "0 AS Ticker"
+    drop = "pos" if has_ticker else "pos, __index_level_0__"
+    hidden = "bar_no" if has_ticker else "bar_no, Ticker"
     return f"""
-WITH base AS (SELECT *, row_number() OVER () AS pos FROM {table}),
+WITH base AS (SELECT *, {"" if has_ticker else "0 AS Ticker, "}row_number() OVER () AS pos FROM {table}),
 b AS (
-  SELECT * EXCLUDE (pos), row_number() OVER (PARTITION BY Ticker ORDER BY {order}) AS bar_no
-  FROM base WHERE Ticker IS NOT NULL
+  SELECT * EXCLUDE ({drop}), row_number() OVER (PARTITION BY Ticker ORDER BY {order}) AS bar_no
+  FROM base WHERE {key.split(" AS ")[-1]} IS NOT NULL
 ),
 {ctes}
-SELECT b.* EXCLUDE (bar_no), {cols}{bar}
+SELECT b.* EXCLUDE ({hidden}), {cols}{bar}
 FROM b
 {joins}
 """
@@ -316,6 +344,8 @@ ENRICHED_DAILY_IN_FILE_ORDER_SQL = enriched_sql(order="pos")
 ENRICHED_SINCE_DATE_SQL = f"SELECT * FROM ({ENRICHED_DAILY_SQL}) WHERE TradingDate >= DATE '2026-07-01'"
 ENRICHED_DAILY_TWICE_SQL = f"SELECT * FROM ({ENRICHED_DAILY_SQL}) UNION ALL SELECT * FROM ({ENRICHED_DAILY_SQL})"
 ENRICHED_INTRADAY_SQL = enriched_sql("second_bars")
+ENRICHED_NO_VOLUME_SQL = enriched_sql("fx_bars", volume=None)
+ENRICHED_SINGLE_SERIES_SQL = enriched_sql("index_levels", has_ticker=False, volume="double")
 MOMENTUM_RECURRENCES_INTRADAY_SQL = f"""
 WITH e AS ({enriched_sql("second_bars", parts=[p for p in DEFAULT_INDICATOR_SQL if p[0] in ("rsi", "macd", "atr")], keep_bar_no=True)})
 SELECT Ticker, TradingDate, bar_no, crma_ta_mom_c_rsi_14d, crma_ta_mom_c_macd_12_26, crma_ta_mom_c_macds_9d,

@@ -28,6 +28,8 @@ ENRICHED = {
     "enrich_since_date": (enrichment.enrich_since_date, iq.ENRICHED_SINCE_DATE_SQL),
     "enrich_in_file_order": (enrichment.enrich_in_file_order, iq.ENRICHED_DAILY_IN_FILE_ORDER_SQL),
     "enrich_job_intraday": (enrichment.enrich_job_intraday, iq.ENRICHED_INTRADAY_SQL),
+    "enrich_job_no_volume": (enrichment.enrich_job_no_volume, iq.ENRICHED_NO_VOLUME_SQL),
+    "enrich_job_single_series": (enrichment.enrich_job_single_series, iq.ENRICHED_SINGLE_SERIES_SQL),
     "momentum_recurrences_intraday": (enrichment.momentum_recurrences_intraday, iq.MOMENTUM_RECURRENCES_INTRADAY_SQL),
     "latest_indicator_snapshot": (reports.latest_indicator_snapshot, reports.LATEST_INDICATOR_SNAPSHOT_SQL),
     "indicator_null_coverage": (reports.indicator_null_coverage, reports.INDICATOR_NULL_COVERAGE_SQL),
