@@ -23,7 +23,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from candela.functions.columns import as_number, is_integral, null_double, safe_div
 from candela.functions.recurrence import EmaJob, run_ema_stage
