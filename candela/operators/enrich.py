@@ -201,13 +201,26 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
     def frame(n: int):
         return w.rowsBetween(-(n - 1), 0)
 
+    # Columns are added in phases so that independent window expressions
+    # share one Window operator: row-wise inputs, first windows, row-wise
+    # values from them, windows over those, and row-wise values again.
+    pre: dict[str, Column] = {}
+    w1: dict[str, Column] = {}
+    mid: dict[str, Column] = {}
+    w2: dict[str, Column] = {}
+    after: dict[str, Column] = {}
     running: dict[str, Column] = {}
     jobs1: list[EmaJob] = []
     jobs2: list[EmaJob] = []
     chained: list[EmaJob] = []  # jobs2 computed inside the first pass when series are single-chunk
     post1: list = []
     post2: list = []
-    final: list = []  # (column, value, warmup)
+    final: list = []  # (column, value) fixed after the recurrences
+
+    def masked(st: _Step, method: str, val: Column, phase: dict) -> None:
+        target = next((c for m, _code, c in st.outputs if m == method), None)
+        if target is not None:
+            phase[target] = F.when(bar >= st.spec.warmup, val)
 
     for st in steps:
         s, kind, i = st.spec, st.spec.indicator, st.index
@@ -219,41 +232,40 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             H, L, C = st.col("high"), st.col("low"), st.col("close")
             hh, ll = F.max(H).over(frame(n)), F.min(L).over(frame(n))
             full = (F.count(H).over(frame(n)) == n) & (F.count(L).over(frame(n)) == n)
-            df = df.withColumn(tmp + "k", F.when(full & C.isNotNull(), safe_div(F.lit(100.0) * (C - ll), hh - ll)))
+            w1[tmp + "k"] = F.when(full & C.isNotNull(), safe_div(F.lit(100.0) * (C - ll), hh - ll))
             kcol = F.col(tmp + "k")
-            df = df.withColumn(tmp + "d", F.when(F.count(kcol).over(frame(k)) == k, F.avg(kcol).over(frame(k))))
-            final += [(out.get("stoch"), kcol), (out.get("stoch_signal"), F.col(tmp + "d"))]
+            w2[tmp + "d"] = F.when(F.count(kcol).over(frame(k)) == k, F.avg(kcol).over(frame(k)))
+            masked(st, "stoch", kcol, mid)
+            masked(st, "stoch_signal", F.col(tmp + "d"), after)
         elif kind == "williams_r":
             n = st.n("lbp")
             H, L, C = st.col("high"), st.col("low"), st.col("close")
             hh, ll = F.max(H).over(frame(n)), F.min(L).over(frame(n))
             full = (F.count(H).over(frame(n)) == n) & (F.count(L).over(frame(n)) == n)
-            val = F.when(full & C.isNotNull(), safe_div(F.lit(-100.0) * (hh - C), hh - ll))
-            final += [(out.get("williams_r"), val)]
+            masked(st, "williams_r", F.when(full & C.isNotNull(), safe_div(F.lit(-100.0) * (hh - C), hh - ll)), w1)
         elif kind == "roc":
             n = st.n("window")
             C = st.col("close")
             prev = F.lag(C, n).over(w)
-            final += [(out.get("roc"), safe_div(C - prev, prev) * F.lit(100.0))]
+            masked(st, "roc", safe_div(C - prev, prev) * F.lit(100.0), w1)
         elif kind == "obv":
             C = st.col("close")
             v_integral = st.integral_inputs["volume"]
             V = F.col(st.raw["volume"]) if v_integral else st.col("volume")
-            prev = F.lag(C, 1).over(w)
-            df = df.withColumn(tmp + "s", F.when(C < prev, -V).otherwise(V))
+            w1[tmp + "s"] = F.when(C < F.lag(C, 1).over(w), -V).otherwise(V)
             running[tmp + "run"] = F.col(tmp + "s")
             final += [(out.get("on_balance_volume"), F.when(V.isNotNull(), F.col(tmp + "run")))]
         elif kind in ("cmf", "adi"):
             H, L, C, V = st.col("high"), st.col("low"), st.col("close"), st.col("volume")
             m = F.coalesce(safe_div((C - L) - (H - C), H - L), F.lit(0.0))
-            df = df.withColumn(tmp + "mv", m * V)
+            pre[tmp + "mv"] = m * V
             mv = F.col(tmp + "mv")
             if kind == "cmf":
                 n = st.n("window")
                 val = F.when(
                     F.count(V).over(frame(n)) == n, safe_div(F.sum(mv).over(frame(n)), F.sum(V).over(frame(n)))
                 )
-                final += [(out.get("chaikin_money_flow"), val)]
+                masked(st, "chaikin_money_flow", val, w1)
             else:
                 running[tmp + "run"] = mv
                 final += [(out.get("acc_dist_index"), F.when(V.isNotNull(), F.col(tmp + "run")))]
@@ -261,39 +273,36 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             H, L, V = st.col("high"), st.col("low"), st.col("volume")
             hp, lp = F.lag(H, 1).over(w), F.lag(L, 1).over(w)
             val = safe_div(((H - hp) + (L - lp)) * (H - L), F.lit(2.0) * V) * F.lit(100000000.0)
-            final += [(out.get("ease_of_movement"), val)]
+            masked(st, "ease_of_movement", val, w1)
         elif kind == "vwap":
             n = st.n("window")
             H, L, C, V = st.col("high"), st.col("low"), st.col("close"), st.col("volume")
-            df = df.withColumn(tmp + "pv", ((H + L + C) / F.lit(3.0)) * V)
+            pre[tmp + "pv"] = ((H + L + C) / F.lit(3.0)) * V
             pv = F.col(tmp + "pv")
             val = F.when(F.count(pv).over(frame(n)) == n, safe_div(F.sum(pv).over(frame(n)), F.sum(V).over(frame(n))))
-            final += [(out.get("volume_weighted_average_price"), val)]
+            masked(st, "volume_weighted_average_price", val, w1)
         elif kind == "bollinger":
             n, dev = st.n("window"), s.param("window_dev")
             C = st.col("close")
             full = F.count(C).over(frame(n)) == n
-            df = df.withColumn(tmp + "mid", F.when(full, F.avg(C).over(frame(n))))
-            df = df.withColumn(tmp + "sd", F.when(full, F.stddev_pop(C).over(frame(n))))
-            mid, sd = F.col(tmp + "mid"), F.col(tmp + "sd")
-            hb, lb = mid + F.lit(dev) * sd, mid - F.lit(dev) * sd
-            final += [
-                (out.get("bollinger_hband"), hb),
-                (out.get("bollinger_lband"), lb),
-                (out.get("bollinger_wband"), safe_div(hb - lb, mid) * F.lit(100.0)),
-                (out.get("bollinger_mavg"), mid),
-            ]
+            w1[tmp + "mid"] = F.when(full, F.avg(C).over(frame(n)))
+            w1[tmp + "sd"] = F.when(full, F.stddev_pop(C).over(frame(n)))
+            mcol, sd = F.col(tmp + "mid"), F.col(tmp + "sd")
+            hb, lb = mcol + F.lit(dev) * sd, mcol - F.lit(dev) * sd
+            masked(st, "bollinger_hband", hb, mid)
+            masked(st, "bollinger_lband", lb, mid)
+            masked(st, "bollinger_wband", safe_div(hb - lb, mcol) * F.lit(100.0), mid)
+            masked(st, "bollinger_mavg", mcol, mid)
         elif kind == "sma":
             n = st.n("window")
             X = st.col("close")
-            final += [(out.get("sma"), F.when(F.count(X).over(frame(n)) == n, F.avg(X).over(frame(n))))]
+            masked(st, "sma", F.when(F.count(X).over(frame(n)) == n, F.avg(X).over(frame(n))), w1)
         elif kind == "rsi":
             n = st.n("window")
             C = st.col("close")
-            d = F.coalesce(C - F.lag(C, 1).over(w), F.lit(0.0))
-            df = df.withColumn(tmp + "delta", d)
-            df = df.withColumn(tmp + "gain", F.greatest(F.col(tmp + "delta"), F.lit(0.0)))
-            df = df.withColumn(tmp + "loss", F.greatest(-F.col(tmp + "delta"), F.lit(0.0)))
+            w1[tmp + "delta"] = F.coalesce(C - F.lag(C, 1).over(w), F.lit(0.0))
+            mid[tmp + "gain"] = F.greatest(F.col(tmp + "delta"), F.lit(0.0))
+            mid[tmp + "loss"] = F.greatest(-F.col(tmp + "delta"), F.lit(0.0))
             jobs1 += [
                 EmaJob(tmp + "gain", 1.0 / n, tmp + "avg_gain", form="wilder"),
                 EmaJob(tmp + "loss", 1.0 / n, tmp + "avg_loss", form="wilder"),
@@ -322,25 +331,20 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             n = st.n("window")
             H, L, C = st.col("high"), st.col("low"), st.col("close")
             cp = F.lag(C, 1).over(w)
-            df = df.withColumn(tmp + "tr", F.greatest(H - L, F.abs(H - cp), F.abs(L - cp)))
+            w1[tmp + "tr"] = F.greatest(H - L, F.abs(H - cp), F.abs(L - cp))
             tr = F.col(tmp + "tr")
-            df = df.withColumn(tmp + "seed", F.when(bar == n, F.avg(tr).over(frame(n))))
+            w2[tmp + "seed"] = F.when(bar == n, F.avg(tr).over(frame(n)))
             seed = F.col(tmp + "seed")
-            df = df.withColumn(tmp + "v", F.when(bar == n, seed).when(bar > n, tr))
+            after[tmp + "v"] = F.when(bar == n, seed).when(bar > n, tr)
             running[tmp + "bad"] = F.when(((bar == n) & seed.isNull()) | ((bar > n) & tr.isNull()), F.lit(1)).otherwise(
                 F.lit(0)
             )
             jobs1.append(EmaJob(tmp + "v", 1.0 / n, tmp + "ema", form="atr"))
             final += [(out.get("average_true_range"), F.when((bar >= n) & (F.col(tmp + "bad") == 0), F.col(tmp + "ema")))]
 
-        # Window-level values are fixed now, before context rows are dropped.
-        if kind in ("stochastic", "williams_r", "roc", "cmf", "eom", "vwap", "bollinger", "sma"):
-            done = []
-            for target, val in final:
-                if target is not None and target.startswith(f"_o{i}_"):
-                    df = df.withColumn(target, F.when(bar >= s.warmup, val))
-                    done.append(target)
-            final = [(t, v) for t, v in final if t not in done]
+    for phase in (pre, w1, mid, w2, after):
+        if phase:
+            df = df.withColumns(phase)
 
     df = add_running_sums(df, key, running, chunk_rows, single)
     if single and jobs2:

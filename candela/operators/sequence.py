@@ -146,10 +146,8 @@ def add_running_sums(
         return df.where(~F.col(CTX))
     run = series_window(key).rowsBetween(Window.unboundedPreceding, 0)
     tnames = {name: f"_term_{name}" for name in terms}
-    for name, term in terms.items():
-        df = df.withColumn(tnames[name], F.when(~F.col(CTX), term))
-    for name in terms:
-        df = df.withColumn(name, F.coalesce(F.sum(tnames[name]).over(run), F.lit(0)))
+    df = df.withColumns({tnames[name]: F.when(~F.col(CTX), term) for name, term in terms.items()})
+    df = df.withColumns({name: F.coalesce(F.sum(tnames[name]).over(run), F.lit(0)) for name in terms})
     df = df.where(~F.col(CTX))
     if single_chunk:
         return df.drop(*tnames.values())
