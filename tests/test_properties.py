@@ -68,3 +68,10 @@ def test_plan_windows_over_bars_are_keyed_on_chunks(spark, sf001):
     specs = [part.split("specifiedwindowframe")[0] for part in plan.split("windowspecdefinition(")[1:]]
     over_bars = [sp for sp in specs if "bar_no" in sp]
     assert over_bars and all("_chunk" in sp for sp in over_bars)
+
+
+def test_enriching_an_enriched_table_overwrites_in_place(spark, sf001):
+    once = enrich(_bars(spark, sf001))
+    twice = enrich(once)
+    assert twice.columns == once.columns
+    assert_same_rows(twice.toPandas(), once.toPandas(), ["Ticker", "TradingDate", "Close", "Volume", *DEFAULT_CODES[:1]])
