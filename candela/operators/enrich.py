@@ -40,7 +40,7 @@ from candela.operators.sequence import (
 )
 from candela.session import materialize
 from candela.sources.bars import POS, with_position
-from candela.specs import DEFAULT_SPECS, KINDS, IndicatorSpec
+from candela.specs import CUSTOM, DEFAULT_SPECS, KINDS, IndicatorSpec
 
 log = logging.getLogger(__name__)
 
@@ -185,9 +185,24 @@ def _lookback(st: _Step) -> int:
         return s.iparam("window")
     if kind in ("rsi", "obv", "eom", "atr"):
         return 1
+    if kind in CUSTOM:
+        return CUSTOM[kind][1]
     return 0
 
 
+class _Context:
+    """What a user-defined indicator builder sees."""
+
+    def __init__(self, step: _Step, window, frame, bar):
+        self._step, self.window, self.frame, self.bar = step, window, frame, bar
+
+    def col(self, role: str) -> Column:
+        return self._step.col(role)
+
+    def param(self, name: str) -> float:
+        return self._step.spec.param(name)
+
+
 def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, longest: int) -> DataFrame:
     lookback = max((_lookback(st) for st in steps), default=0)
     # ATR seeds from its first `window` rows, which must sit in the first chunk.
@@ -342,6 +357,12 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             jobs1.append(EmaJob(tmp + "v", 1.0 / n, tmp + "ema", form="atr"))
             final += [(out.get("average_true_range"), F.when((bar >= n) & (F.col(tmp + "bad") == 0), F.col(tmp + "ema")))]
 
+    for st in steps:
+        if st.spec.indicator in CUSTOM:
+            built = CUSTOM[st.spec.indicator][0](_Context(st, w, frame, bar))
+            for method, val in built.items():
+                masked(st, method, val, w1)
+
     for phase in (pre, w1, mid, w2, after):
         if phase:
             df = df.withColumns(phase)

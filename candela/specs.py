@@ -9,7 +9,7 @@ may overwrite a column that an earlier spec wrote.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -58,6 +58,25 @@ KINDS: dict[str, dict] = {
 }
 
 
+# User-defined indicators: name -> (builder, lookback). See register_indicator.
+CUSTOM: dict[str, tuple] = {}
+
+
+def register_indicator(name: str, inputs: list[str], methods: list[str], builder, lookback: int, params: dict | None = None):
+    """Add an indicator kind computed from native window expressions.
+
+    ``builder(ctx)`` returns ``{method: Column}``. ``ctx.col(role)`` is an input
+    column (double, NaN as NULL), ``ctx.frame(n)`` the trailing window of the
+    current and ``n - 1`` previous bars of the series, ``ctx.window`` the
+    ordered series window (for ``lag``), ``ctx.param(name)`` a parameter and
+    ``ctx.bar`` the 1-based bar number. ``lookback`` is how many earlier bars
+    the expressions read. Specs of this kind get the warm-up mask and failure
+    isolation of the built-in ones and run inside the chunked layout.
+    """
+    KINDS[name] = {"inputs": list(inputs), "params": dict(params or {}), "methods": list(methods)}
+    CUSTOM[name] = (builder, int(lookback))
+
+
 @dataclass(frozen=True)
 class Param:
     name: str
@@ -81,7 +100,6 @@ class IndicatorSpec:
     codes: tuple[str, ...]
     label: str | None = None
     spec_id: int | None = None
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def param(self, name: str) -> float:
         for p in self.params:

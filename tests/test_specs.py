@@ -71,3 +71,24 @@ def test_missing_volume_column_gives_null_volume_indicators(spark, sf001):
     assert out.agg(*[F.count(c) for c in vol]).first() == tuple([0] * 5)
     assert out.where(F.col("crma_ta_mom_c_rsi_14d").isNotNull()).count() > 0
     assert len(DEFAULT_SPECS) == 12
+
+
+def test_user_defined_window_indicator(spark, sf001):
+    from candela.specs import register_indicator
+
+    def momentum(ctx):
+        n = int(ctx.param("window"))
+        c = ctx.col("close")
+        prev = F.lag(c, n).over(ctx.window)
+        full = F.count(c).over(ctx.frame(n + 1)) == n + 1
+        return {"momentum": F.when(full, c - prev)}
+
+    register_indicator("momentum", ["close"], ["momentum"], momentum, lookback=10, params={"window": 10})
+    bars = read_bars(spark, os.path.join(sf001, "daily_bars.parquet"))
+    out = enrich(bars, [spec("momentum", ["Close"], ["mom_10"], window=10)], keep_bar_no=True, chunk_rows=90)
+    roc = enrich(bars, [spec("roc", ["Close"], ["r10"], window=10)], keep_bar_no=True)
+    joined = out.join(roc.select("Ticker", "bar_no", "r10"), ["Ticker", "bar_no"])
+    assert joined.where(F.col("bar_no") < 10).where(F.col("mom_10").isNotNull()).count() == 0
+    sign_mismatch = joined.where(F.col("mom_10").isNotNull() & F.col("r10").isNotNull() & (F.signum("mom_10") != F.signum("r10")))
+    assert sign_mismatch.where(~F.col("Close").isNull()).count() == 0
+    assert joined.where(F.col("mom_10").isNotNull()).count() > 0
