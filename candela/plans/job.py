@@ -13,11 +13,11 @@ import argparse
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from candela.operators.enrich import enrich
 from candela.operators.reports import load_summary
-from candela.sinks.tables import write_folder
+from candela.sinks.tables import write_folder, write_jdbc
 from candela.sources.bars import POS, read_dataset
 from candela.specs import DEFAULT_SPECS, INDICATOR_PREFIX, KINDS
 
@@ -64,39 +64,76 @@ def run_enrichment_job(
     spark: SparkSession,
     dataset: str,
     roots: list[str],
-    table_path: str,
+    table_path: str | None = None,
     mode: str = "replace",
     specs=DEFAULT_SPECS,
+    jdbc_url: str | None = None,
+    jdbc_table: str = DEFAULT_TABLE,
+    jdbc_properties: dict | None = None,
 ) -> dict:
-    """Enrich a named dataset and store it; returns a status with the load summary."""
+    """Enrich a named dataset and store it; returns a status with the load summary.
+
+    The table is a Parquet folder at ``table_path``, or, with ``jdbc_url``, the
+    database table ``jdbc_table``.
+    """
+    if (table_path is None) == (jdbc_url is None):
+        raise ValueError("give exactly one of table_path and jdbc_url")
     bars = read_dataset(spark, dataset, roots)
     check_inputs(bars.drop(POS), specs, dataset)
     enriched = enrich_bars(bars, specs)
+    target = table_path or f"{jdbc_url} {jdbc_table}"
     try:
-        write_folder(enriched, table_path, mode)
+        if jdbc_url:
+            write_jdbc(_jdbc_ready(enriched), jdbc_url, jdbc_table, mode, jdbc_properties)
+        else:
+            write_folder(enriched, table_path, mode)
     except Exception as e:
-        log.error("writing %s failed: %s", table_path, e)
+        log.error("writing %s failed: %s", target, e)
         raise
     summary = summarize_load(bars, enriched)
-    log.info("stored %s (%s): %s rows", table_path, mode, f"{summary['rows']:,}")
+    log.info("stored %s (%s): %s rows", target, mode, f"{summary['rows']:,}")
     if summary.get("min_date") is not None:
         log.info("date range %s to %s", summary["min_date"], summary["max_date"])
     if "tickers" in summary:
         log.info("distinct tickers %s", summary["tickers"])
     log.info("indicator columns %s", summary["indicator_columns"])
-    return {"status": "success", "message": "indicators added and stored", "table": table_path, **summary}
+    return {"status": "success", "message": "indicators added and stored", "table": target, **summary}
+
+
+def _jdbc_ready(df: DataFrame) -> DataFrame:
+    """Shape rows for a database table.
+
+    Struct columns are spread into ``parent_field`` columns, and NaN is stored
+    as NULL, since several databases refuse NaN and NaN already counts as
+    missing here.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            cols += [F.col(f"{f.name}.{c.name}").alias(f"{f.name}_{c.name}") for c in f.dataType.fields]
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
 
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description="Enrich a bar dataset with indicators and store it.")
     ap.add_argument("dataset")
     ap.add_argument("--root", action="append", required=True, help="storage root; repeat in lookup order")
-    ap.add_argument("--table", required=True, help="folder of the stored table")
+    ap.add_argument("--table", help="folder of the stored table")
+    ap.add_argument("--jdbc-url", help="store in this database instead of a folder")
+    ap.add_argument("--jdbc-table", default=DEFAULT_TABLE)
     ap.add_argument("--mode", default="replace", choices=["replace", "append", "fail"])
     args = ap.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName("candela-enrich").getOrCreate()
-    print(run_enrichment_job(spark, args.dataset, args.root, args.table, args.mode))
+    print(
+        run_enrichment_job(
+            spark, args.dataset, args.root, args.table, args.mode, jdbc_url=args.jdbc_url, jdbc_table=args.jdbc_table
+        )
+    )
 
 
 def table_root(spark: SparkSession, name: str) -> str:

@@ -70,3 +70,14 @@ def test_job_replace_then_fail_leaves_table(spark, scratch, sf001):
         run_enrichment_job(spark, "daily_bars", [sf001], path, "fail")
     assert spark.read.parquet(path).count() == before == status["rows"]
     assert spark.read.parquet(path).where(F.col("Ticker").isNull()).count() == 0
+
+
+def test_job_into_embedded_database(spark, scratch, sf001):
+    url = f"jdbc:derby:{os.path.join(scratch, 'jobdb')};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first = run_enrichment_job(spark, "daily_bars", [sf001], mode="replace", jdbc_url=url, jdbc_table="CRMA_TA", jdbc_properties=props)
+    stored = spark.read.jdbc(url, "CRMA_TA", properties=props)
+    assert stored.count() == first["rows"]
+    assert len([c for c in stored.columns if c.lower().startswith("crma_ta_")]) == 17
+    run_enrichment_job(spark, "daily_bars", [sf001], mode="append", jdbc_url=url, jdbc_table="CRMA_TA", jdbc_properties=props)
+    assert spark.read.jdbc(url, "CRMA_TA", properties=props).count() == 2 * first["rows"]
