@@ -4,7 +4,8 @@
 a dataset name against an ordered list of storage roots, add the indicator
 columns per ticker (or over the whole table when it has no ticker column),
 write the stored table in ``replace``/``append``/``fail`` mode, and report a
-load summary. It can be run with ``spark-submit -m candela.plans.job``.
+load summary. Submit ``candela/plans/job.py`` with the package zipped into
+``--py-files`` to run it as an application.
 """
 
 from __future__ import annotations
