@@ -92,3 +92,36 @@ def test_user_defined_window_indicator(spark, sf001):
     sign_mismatch = joined.where(F.col("mom_10").isNotNull() & F.col("r10").isNotNull() & (F.signum("mom_10") != F.signum("r10")))
     assert sign_mismatch.where(~F.col("Close").isNull()).count() == 0
     assert joined.where(F.col("mom_10").isNotNull()).count() > 0
+
+
+def test_swing_set_matches_model(spark, sf001):
+    bars = read_bars(spark, os.path.join(sf001, "daily_bars.parquet"))
+    specs = enrichment._spec_set(spark, sf001, "swing")
+    out = enrich(bars, specs, keep_bar_no=True).toPandas()
+    raw = bars.toPandas()
+    raw = raw[raw["Ticker"].notna()].sort_values(["Ticker", "TradingDate", "_pos"])
+
+    def plain(v):
+        return None if v is None or v != v else v
+
+    bad = []
+    for t, g in list(raw.groupby("Ticker"))[:8]:
+        H, L, C = [[plain(v) for v in g[c]] for c in ("High", "Low", "Close")]
+        V = [None if v != v or v is None else int(v) for v in g["Volume"]]
+        k, d = model.stochastic(H, L, C, 5, 3)
+        line, sig, hist = model.macd(C, 5, 13, 4)
+        bh, bl, bw = model.bollinger(C, 10, 2.5)
+        want = {
+            "sw_rsi_7": model.rsi(C, 7), "sw_stk_5": k, "sw_std_5": d, "sw_wr_5": model.williams_r(H, L, C, 5),
+            "sw_macd_5_13": line, "sw_macds_4": sig, "sw_macdh_5_13_4": hist, "sw_roc_5": model.roc(C, 5),
+            "sw_obv": model.obv(C, V), "sw_cmf_10": model.cmf(H, L, C, V, 10), "sw_adi": model.adi(H, L, C, V),
+            "sw_eom_5": model.eom(H, L, V, 5), "sw_vwap_10": model.vwap(H, L, C, V, 10),
+            "sw_bbh_10": bh, "sw_bbl_10": bl, "sw_bbw_10": bw, "sw_atr_7": model.atr(H, L, C, 7),
+        }
+        got = out[out["Ticker"] == t].sort_values("bar_no")
+        for c, vals in want.items():
+            for i, (a, b) in enumerate(zip(got[c].tolist(), vals)):
+                if not model.close_enough(plain(a), b, rel=1e-9):
+                    bad.append((t, c, i + 1, a, b))
+                    break
+    assert not bad, bad[:5]
