@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 KEY, TIME = "Ticker", "TradingDate"
 
 
-def _stored(spark: SparkSession, query: str, fresh: bool = False) -> str:
+def stored_table_path(spark: SparkSession, query: str, fresh: bool = False) -> str:
+    """Where a job stores its table; ``fresh`` gives a new folder per run."""
     base = table_root(spark, query)
     if fresh:
         base = f"{base}/run-{uuid.uuid4().hex[:12]}"
@@ -33,7 +34,7 @@ def _stored(spark: SparkSession, query: str, fresh: bool = False) -> str:
 
 
 def _job(spark, sf_dir, dataset, query, mode="replace"):
-    path = _stored(spark, query)
+    path = stored_table_path(spark, query)
     run_enrichment_job(spark, dataset, [sf_dir], path, mode)
     return spark.read.parquet(path)
 
@@ -60,7 +61,7 @@ def enrich_job_no_volume(spark, sf_dir):
 
 def enrich_job_append(spark, sf_dir):
     """Two appending runs into a table that did not exist before the first."""
-    path = _stored(spark, "enrich_job_append", fresh=True)
+    path = stored_table_path(spark, "enrich_job_append", fresh=True)
     for _ in range(2):
         run_enrichment_job(spark, "daily_bars", [sf_dir], path, "append")
     return spark.read.parquet(path)
@@ -68,7 +69,7 @@ def enrich_job_append(spark, sf_dir):
 
 def enrich_job_fail_if_exists(spark, sf_dir):
     """A replacing run, then a run in fail mode that must refuse and change nothing."""
-    path = _stored(spark, "enrich_job_fail_if_exists", fresh=True)
+    path = stored_table_path(spark, "enrich_job_fail_if_exists", fresh=True)
     run_enrichment_job(spark, "daily_bars", [sf_dir], path, "replace")
     try:
         run_enrichment_job(spark, "daily_bars", [sf_dir], path, "fail")
@@ -81,7 +82,7 @@ def enrich_job_fail_if_exists(spark, sf_dir):
 def write_enriched_folder(spark, sf_dir):
     """Write enriched daily bars as a Parquet folder (replacing it) and read it back."""
     bars = read_bars(spark, table_path(sf_dir, "daily_bars"))
-    path = _stored(spark, "write_enriched_folder").replace(DEFAULT_TABLE, "enriched_daily")
+    path = stored_table_path(spark, "write_enriched_folder").replace(DEFAULT_TABLE, "enriched_daily")
     write_folder(enrich_bars(bars), path, "replace")
     return spark.read.parquet(path)
 
