@@ -100,6 +100,7 @@ class IndicatorSpec:
     codes: tuple[str, ...]
     label: str | None = None
     spec_id: int | None = None
+    warmup_override: int | None = None
 
     def param(self, name: str) -> float:
         for p in self.params:
@@ -115,7 +116,9 @@ class IndicatorSpec:
 
     @property
     def warmup(self) -> int:
-        """Largest integral parameter value, 1 if there is none."""
+        """Largest integral parameter value, 1 if there is none, unless overridden."""
+        if self.warmup_override is not None:
+            return max(int(self.warmup_override), 1)
         vals = [int(p.value) for p in self.params if p.integral]
         return max(vals, default=1)
 
@@ -124,13 +127,17 @@ class IndicatorSpec:
         return list(zip(self.methods, self.codes))
 
 
-def spec(indicator: str, inputs, codes, methods=None, label=None, **params) -> IndicatorSpec:
-    """Build a spec in code; integer-valued Python ``int`` parameters are integral."""
+def spec(indicator: str, inputs, codes, methods=None, label=None, warmup=None, **params) -> IndicatorSpec:
+    """Build a spec in code; integer-valued Python ``int`` parameters are integral.
+
+    ``warmup`` sets the number ``n`` of the warm-up mask explicitly (rows
+    ``1 .. n-1`` blank) instead of taking the largest integral parameter.
+    """
     kind = KINDS[indicator]
     ps = tuple(Param(k, float(v), isinstance(v, int) and not isinstance(v, bool)) for k, v in params.items())
     codes = (codes,) if isinstance(codes, str) else tuple(codes)
     methods = tuple(methods) if methods else tuple(kind["methods"][: len(codes)])
-    return IndicatorSpec(indicator, tuple(inputs), ps, methods, codes, label)
+    return IndicatorSpec(indicator, tuple(inputs), ps, methods, codes, label, warmup_override=warmup)
 
 
 # The default indicator set: 12 indicators, 17 output columns, in output order.

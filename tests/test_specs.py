@@ -125,3 +125,10 @@ def test_swing_set_matches_model(spark, sf001):
                     bad.append((t, c, i + 1, a, b))
                     break
     assert not bad, bad[:5]
+
+
+def test_warmup_override(spark, sf001):
+    bars = read_bars(spark, os.path.join(sf001, "daily_bars.parquet"))
+    out = enrich(bars, [spec("bollinger", ["Close"], ["bbh"], window=20, window_dev=2, warmup=30)], keep_bar_no=True)
+    first = out.where(F.col("bbh").isNotNull()).agg(F.min("bar_no")).first()[0]
+    assert first >= 30
