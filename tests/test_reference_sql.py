@@ -32,6 +32,9 @@ ENRICHED = {
     "enrich_job_single_series": (enrichment.enrich_job_single_series, iq.ENRICHED_SINGLE_SERIES_SQL),
     "momentum_recurrences_intraday": (enrichment.momentum_recurrences_intraday, iq.MOMENTUM_RECURRENCES_INTRADAY_SQL),
     "latest_indicator_snapshot": (reports.latest_indicator_snapshot, reports.LATEST_INDICATOR_SNAPSHOT_SQL),
+    "enrich_selected_tickers": (enrichment.enrich_selected_tickers, iq.SELECTED_TICKERS_SQL),
+    "enrich_minute_resampled": (enrichment.enrich_minute_resampled, quality.MINUTE_ENRICHED_SQL),
+    "upsert_enriched_bars": (quality.upsert_enriched_bars, quality.CURRENT_ENRICHED_SQL),
     "indicator_null_coverage": (reports.indicator_null_coverage, reports.INDICATOR_NULL_COVERAGE_SQL),
 }
 
