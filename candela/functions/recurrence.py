@@ -58,10 +58,12 @@ class EmaJob:
     min_periods: int = 0
     minus: str | None = None
     form: str = "ema"
+    window: int | None = None
 
     @property
     def n(self) -> float:
-        return 1.0 / self.alpha
+        """The window length of the ``wilder`` and ``atr`` forms, as given (not 1/alpha)."""
+        return float(self.window) if self.window is not None else 1.0 / self.alpha
 
 
 def _values(table: pa.Table, name: str, order: np.ndarray) -> list:

@@ -319,8 +319,8 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             mid[tmp + "gain"] = F.greatest(F.col(tmp + "delta"), F.lit(0.0))
             mid[tmp + "loss"] = F.greatest(-F.col(tmp + "delta"), F.lit(0.0))
             jobs1 += [
-                EmaJob(tmp + "gain", 1.0 / n, tmp + "avg_gain", form="wilder"),
-                EmaJob(tmp + "loss", 1.0 / n, tmp + "avg_loss", form="wilder"),
+                EmaJob(tmp + "gain", 1.0 / n, tmp + "avg_gain", form="wilder", window=n),
+                EmaJob(tmp + "loss", 1.0 / n, tmp + "avg_loss", form="wilder", window=n),
             ]
             U, D = F.col(tmp + "avg_gain"), F.col(tmp + "avg_loss")
             rsi = F.when(D == 0, F.lit(100.0)).otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + U / D))
@@ -354,7 +354,7 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             running[tmp + "bad"] = F.when(((bar == n) & seed.isNull()) | ((bar > n) & tr.isNull()), F.lit(1)).otherwise(
                 F.lit(0)
             )
-            jobs1.append(EmaJob(tmp + "v", 1.0 / n, tmp + "ema", form="atr"))
+            jobs1.append(EmaJob(tmp + "v", 1.0 / n, tmp + "ema", form="atr", window=n))
             final += [(out.get("average_true_range"), F.when((bar >= n) & (F.col(tmp + "bad") == 0), F.col(tmp + "ema")))]
 
     for st in steps:
