@@ -319,7 +319,7 @@ def enriched_sql(
 
     ctes = ",\n".join(f"{name} AS ({adapt(sql)})" for name, sql, _ in parts)
     by_code = {c: f"{name}.{c}" for name, _, cs in parts for c in cs}
-    order_codes = [c for _, _, cs in DEFAULT_INDICATOR_SQL for c in cs]
+    order_codes = [c for _, _, cs in (DEFAULT_INDICATOR_SQL if volume is None else parts) for c in cs]
     cols = ", ".join(by_code.get(c, f"CAST(NULL AS DOUBLE) AS {c}") for c in order_codes if c in by_code or volume is None)
     joins = "\n".join(f"LEFT JOIN {name} ON {name}.Ticker = b.Ticker AND {name}.bar_no = b.bar_no" for name, _, _ in parts)
     bar = ", b.bar_no" if keep_bar_no else ""
@@ -357,3 +357,229 @@ SELECTED_TICKERS_SQL = f"""
 SELECT * FROM ({ENRICHED_DAILY_SQL})
 WHERE Ticker IN (SELECT DISTINCT Ticker FROM daily_bars WHERE Ticker IS NOT NULL ORDER BY Ticker LIMIT 3)
 """
+
+
+# Parameterized statements for configured spec sets. Each returns Ticker,
+# TradingDate, bar_no and the named output columns, masked to rows >= mask.
+
+def _recursive(sql: str) -> str:
+    return SERIES_SQL.replace("WITH src", "WITH RECURSIVE src", 1) + sql
+
+
+def rsi_sql(n: int, out: str, mask: int | None = None) -> str:
+    mask = mask or n
+    return _recursive(f""",
+d AS (SELECT Ticker, TradingDate, bar_no, coalesce(c - lag(c) OVER (PARTITION BY Ticker ORDER BY bar_no), 0) AS dl FROM s),
+r AS (
+  SELECT Ticker, TradingDate, bar_no, 0e0 AS u, 0e0 AS dn FROM d WHERE bar_no = 1
+  UNION ALL
+  SELECT d.Ticker, d.TradingDate, d.bar_no, r.u * {n - 1} / {n} + greatest(d.dl, 0) / {n}, r.dn * {n - 1} / {n} + greatest(-d.dl, 0) / {n}
+  FROM r JOIN d ON d.Ticker = r.Ticker AND d.bar_no = r.bar_no + 1
+)
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {mask} THEN CASE WHEN dn = 0 THEN 100 ELSE 100 - 100 / (1 + u / dn) END END AS {out}
+FROM r
+""")
+
+
+def stochastic_sql(n: int, k: int, out_k: str, out_d: str) -> str:
+    mask = max(n, k)
+    return SERIES_SQL + f""",
+w AS (
+  SELECT *, max(h) OVER f AS hh, min(l) OVER f AS ll, count(h) OVER f AS nh, count(l) OVER f AS nl
+  FROM s WINDOW f AS (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+),
+k AS (SELECT *, CASE WHEN nh = {n} AND nl = {n} AND c IS NOT NULL THEN 100 * (c - ll) / nullif(hh - ll, 0) END AS k FROM w)
+SELECT Ticker, TradingDate, bar_no, CASE WHEN bar_no >= {mask} THEN k END AS {out_k},
+       CASE WHEN bar_no >= {mask} AND count(k) OVER g = {k} THEN avg(k) OVER g END AS {out_d}
+FROM k WINDOW g AS (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW)
+"""
+
+
+def williams_sql(n: int, out: str) -> str:
+    return SERIES_SQL + f""",
+w AS (
+  SELECT *, max(h) OVER f AS hh, min(l) OVER f AS ll, count(h) OVER f AS nh, count(l) OVER f AS nl
+  FROM s WINDOW f AS (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+)
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN nh = {n} AND nl = {n} AND c IS NOT NULL THEN -100 * (hh - c) / nullif(hh - ll, 0) END AS {out}
+FROM w
+"""
+
+
+def macd_sql(fast: int, slow: int, sign: int, outs: tuple[str, ...]) -> str:
+    f_, fw = _ema_step("r.f", "r.fw", "s.c", f"(2e0 / {fast + 1})")
+    s_, sw = _ema_step("r.sl", "r.sw", "s.c", f"(2e0 / {slow + 1})")
+    g_, gw = _ema_step("g", "gw", "line", f"(2e0 / {sign + 1})")
+    mask = max(fast, slow, sign)
+    names = list(outs) + [None] * (3 - len(outs))
+    cols = [f"line AS {names[0]}"]
+    if names[1]:
+        cols.append(f"signal AS {names[1]}")
+    if names[2]:
+        cols.append(f"line - signal AS {names[2]}")
+    return _recursive(f""",
+r AS (
+  SELECT Ticker, TradingDate, bar_no,
+         c AS f, 0 AS fw, CASE WHEN c IS NULL THEN 0 ELSE 1 END AS fn,
+         c AS sl, 0 AS sw, CASE WHEN c IS NULL THEN 0 ELSE 1 END AS sn,
+         CAST(NULL AS DOUBLE) AS g, 0 AS gw, 0 AS gn
+  FROM s WHERE bar_no = 1
+  UNION ALL
+  SELECT Ticker, TradingDate, bar_no, f, fw, fn, sl, sw, sn, {g_} AS g, {gw} AS gw,
+         gn + CASE WHEN line IS NULL THEN 0 ELSE 1 END AS gn
+  FROM (
+    SELECT *, CASE WHEN fn >= {fast} AND sn >= {slow} THEN f - sl END AS line
+    FROM (
+      SELECT s.Ticker, s.TradingDate, s.bar_no,
+             {f_} AS f, {fw} AS fw, r.fn + CASE WHEN s.c IS NULL THEN 0 ELSE 1 END AS fn,
+             {s_} AS sl, {sw} AS sw, r.sn + CASE WHEN s.c IS NULL THEN 0 ELSE 1 END AS sn,
+             r.g, r.gw, r.gn
+      FROM r JOIN s ON s.Ticker = r.Ticker AND s.bar_no = r.bar_no + 1
+    )
+  )
+),
+o AS (
+  SELECT Ticker, TradingDate, bar_no,
+         CASE WHEN bar_no >= {mask} AND fn >= {fast} AND sn >= {slow} THEN f - sl END AS line,
+         CASE WHEN bar_no >= {mask} AND gn >= {sign} THEN g END AS signal
+  FROM r
+)
+SELECT Ticker, TradingDate, bar_no, {", ".join(cols)} FROM o
+""")
+
+
+def window_sql(kind: str, n: int, out: str, dev: float = 2.0, mask: int | None = None, x: str = "c") -> str:
+    """ROC, CMF, EoM, VWAP, SMA over ``n`` bars (``x`` is the input of SMA)."""
+    mask = mask or n
+    frame = f"WINDOW f AS (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    if kind == "roc":
+        body = f"(c - lag(c, {n}) OVER p) / nullif(lag(c, {n}) OVER p, 0) * 100"
+        return SERIES_SQL + f"\nSELECT Ticker, TradingDate, bar_no, CASE WHEN bar_no >= {mask} THEN {body} END AS {out}\nFROM s WINDOW p AS (PARTITION BY Ticker ORDER BY bar_no)\n"
+    if kind == "cmf":
+        return SERIES_SQL + _MONEY_FLOW + f"""
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {mask} AND count(v) OVER f = {n} THEN sum(mv) OVER f / nullif(sum(v) OVER f, 0) END AS {out}
+FROM m {frame}
+"""
+    if kind == "eom":
+        return SERIES_SQL + f"""
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {mask} THEN
+         ((h - lag(h) OVER p) + (l - lag(l) OVER p)) * (h - l) / nullif(2 * v, 0) * 100000000 + 0e0
+       END AS {out}
+FROM s WINDOW p AS (PARTITION BY Ticker ORDER BY bar_no)
+"""
+    if kind == "vwap":
+        return SERIES_SQL + f""",
+p AS (SELECT *, (h + l + c) / 3 * v AS pv FROM s)
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {mask} AND count(pv) OVER f = {n} THEN sum(pv) OVER f / nullif(sum(v) OVER f, 0) END AS {out}
+FROM p {frame}
+"""
+    if kind == "sma":
+        return SERIES_SQL + f"""
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {mask} AND count({x}) OVER f = {n} THEN avg({x}) OVER f END AS {out}
+FROM s {frame}
+"""
+    raise ValueError(kind)
+
+
+def bollinger_sql(n: int, dev: float, outs: tuple[str, str, str], mask: int | None = None) -> str:
+    mask = mask or n
+    d = repr(float(dev)) + "e0" if "e" not in repr(float(dev)) else repr(float(dev))
+    hb, lb, wb = outs
+    return SERIES_SQL + f""",
+b AS (
+  SELECT *, avg(c) OVER f AS mid, stddev_pop(c) OVER f AS sd, count(c) OVER f AS n
+  FROM s WINDOW f AS (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+)
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {mask} AND n = {n} THEN mid + {d} * sd END AS {hb},
+       CASE WHEN bar_no >= {mask} AND n = {n} THEN mid - {d} * sd END AS {lb},
+       CASE WHEN bar_no >= {mask} AND n = {n} THEN ((mid + {d} * sd) - (mid - {d} * sd)) / nullif(mid, 0) * 100 END AS {wb}
+FROM b
+"""
+
+
+def atr_sql(n: int, out: str) -> str:
+    return _recursive(f""",
+t AS (
+  SELECT Ticker, TradingDate, bar_no, greatest(h - l, abs(h - lag(c) OVER f), abs(l - lag(c) OVER f)) AS tr
+  FROM s WINDOW f AS (PARTITION BY Ticker ORDER BY bar_no)
+),
+seed AS (
+  SELECT Ticker, TradingDate, bar_no,
+         avg(tr) OVER (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS atr
+  FROM t
+),
+r AS (
+  SELECT Ticker, TradingDate, bar_no, atr FROM seed WHERE bar_no = {n}
+  UNION ALL
+  SELECT t.Ticker, t.TradingDate, t.bar_no, (r.atr * {n - 1} + t.tr) / {n}
+  FROM r JOIN t ON t.Ticker = r.Ticker AND t.bar_no = r.bar_no + 1
+)
+SELECT t.Ticker, t.TradingDate, t.bar_no, r.atr AS {out}
+FROM t LEFT JOIN r ON r.Ticker = t.Ticker AND r.bar_no = t.bar_no
+""")
+
+
+def ema_sql(n: int, out: str) -> str:
+    f_, fw = _ema_step("r.f", "r.fw", "s.c", f"(2e0 / {n + 1})")
+    return _recursive(f""",
+r AS (
+  SELECT Ticker, TradingDate, bar_no, c AS f, 0 AS fw, CASE WHEN c IS NULL THEN 0 ELSE 1 END AS fn FROM s WHERE bar_no = 1
+  UNION ALL
+  SELECT s.Ticker, s.TradingDate, s.bar_no, {f_}, {fw}, r.fn + CASE WHEN s.c IS NULL THEN 0 ELSE 1 END
+  FROM r JOIN s ON s.Ticker = r.Ticker AND s.bar_no = r.bar_no + 1
+)
+SELECT Ticker, TradingDate, bar_no, CASE WHEN bar_no >= {n} AND fn >= {n} THEN f END AS {out} FROM r
+""")
+
+
+def spec_set_sql(parts, null_columns=(), column_order=None) -> str:
+    """Enriched daily bars for a configured spec set, given its statements in output order.
+
+    ``null_columns`` are outputs of specs that cannot run (always NULL);
+    ``column_order`` places them among the computed ones.
+    """
+    sql = enriched_sql(parts=parts)
+    if not null_columns:
+        return sql
+    present = [c for _, _, cs in parts for c in cs]
+    order = column_order or present + list(null_columns)
+    keep = ", ".join(f"CAST(NULL AS DOUBLE) AS {c}" if c in null_columns else c for c in order)
+    return f"SELECT * EXCLUDE ({', '.join(present)}), {keep} FROM ({sql})"
+
+
+SWING_SQL = spec_set_sql([
+    ("x1", rsi_sql(7, "sw_rsi_7"), ["sw_rsi_7"]),
+    ("x2", stochastic_sql(5, 3, "sw_stk_5", "sw_std_5"), ["sw_stk_5", "sw_std_5"]),
+    ("x3", williams_sql(5, "sw_wr_5"), ["sw_wr_5"]),
+    ("x4", macd_sql(5, 13, 4, ("sw_macd_5_13", "sw_macds_4", "sw_macdh_5_13_4")), ["sw_macd_5_13", "sw_macds_4", "sw_macdh_5_13_4"]),
+    ("x5", window_sql("roc", 5, "sw_roc_5", mask=5), ["sw_roc_5"]),
+    ("x6", OBV_SQL.replace("crma_ta_vol_c_obv", "sw_obv"), ["sw_obv"]),
+    ("x7", window_sql("cmf", 10, "sw_cmf_10"), ["sw_cmf_10"]),
+    ("x8", ADI_SQL.replace("crma_ta_vol_adi", "sw_adi"), ["sw_adi"]),
+    ("x9", window_sql("eom", 5, "sw_eom_5"), ["sw_eom_5"]),
+    ("x10", window_sql("vwap", 10, "sw_vwap_10"), ["sw_vwap_10"]),
+    ("x11", bollinger_sql(10, 2.5, ("sw_bbh_10", "sw_bbl_10", "sw_bbw_10")), ["sw_bbh_10", "sw_bbl_10", "sw_bbw_10"]),
+    ("x12", atr_sql(7, "sw_atr_7"), ["sw_atr_7"]),
+])
+
+CUSTOM_SQL = spec_set_sql([
+    ("x13", window_sql("sma", 50, "cu_sma_50"), ["cu_sma_50"]),
+    ("x14", ema_sql(21, "cu_ema_21"), ["cu_ema_21"]),
+    ("x15", window_sql("sma", 10, "cu_vol_sma_10", x="v"), ["cu_vol_sma_10"]),
+])
+
+FAULTY_SQL = spec_set_sql(
+    [
+        ("x16", macd_sql(12, 26, 9, ("fl_macd", "fl_macds")), ["fl_macd", "fl_macds"]),
+        ("x17", atr_sql(30, "fl_atr_30"), ["fl_atr_30"]),
+    ],
+    null_columns=("fl_rsi_adj", "fl_kama_10"),
+    column_order=["fl_rsi_adj", "fl_macd", "fl_macds", "fl_kama_10", "fl_atr_30"],
+)

@@ -35,6 +35,9 @@ ENRICHED = {
     "enrich_selected_tickers": (enrichment.enrich_selected_tickers, iq.SELECTED_TICKERS_SQL),
     "enrich_minute_resampled": (enrichment.enrich_minute_resampled, quality.MINUTE_ENRICHED_SQL),
     "upsert_enriched_bars": (quality.upsert_enriched_bars, quality.CURRENT_ENRICHED_SQL),
+    "enrich_configured": (enrichment.enrich_configured, iq.SWING_SQL),
+    "custom_indicator": (enrichment.custom_indicator, iq.CUSTOM_SQL),
+    "indicator_failure_isolation": (enrichment.indicator_failure_isolation, iq.FAULTY_SQL),
     "indicator_null_coverage": (reports.indicator_null_coverage, reports.INDICATOR_NULL_COVERAGE_SQL),
 }
 
