@@ -44,6 +44,7 @@ ENRICHED = {
 UNKEYED = {
     "load_summary": (reports.load_summary, reports.LOAD_SUMMARY_SQL, None),
     "rsi_window_sweep": (reports.rsi_window_sweep, reports.RSI_WINDOW_SWEEP_SQL, ["Ticker", "window"]),
+    "input_schema_check": (reports.input_schema_check, reports.INPUT_SCHEMA_CHECK_SQL, ["dataset", "column_name"]),
     "load_summary_by_ticker": (reports.load_summary_by_ticker, reports.LOAD_SUMMARY_BY_TICKER_SQL, ["Ticker"]),
     "warmup_mask": (reports.warmup_mask, reports.WARMUP_MASK_SQL, ["spec_id"]),
     "dedupe_latest_bars": (quality.dedupe_latest_bars, quality.DEDUPE_LATEST_BARS_SQL, ["Ticker", "TradingDate"]),
