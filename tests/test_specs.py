@@ -132,3 +132,29 @@ def test_warmup_override(spark, sf001):
     out = enrich(bars, [spec("bollinger", ["Close"], ["bbh"], window=20, window_dev=2, warmup=30)], keep_bar_no=True)
     first = out.where(F.col("bbh").isNotNull()).agg(F.min("bar_no")).first()[0]
     assert first >= 30
+
+
+def test_chained_set_matches_model(spark, sf001):
+    bars = read_bars(spark, os.path.join(sf001, "daily_bars.parquet"))
+    out = enrich(bars, enrichment._spec_set(spark, sf001, "chained"), keep_bar_no=True).toPandas()
+    raw = bars.toPandas()
+    raw = raw[raw["Ticker"].notna()].sort_values(["Ticker", "TradingDate", "_pos"])
+
+    def plain(v):
+        return None if v is None or v != v else v
+
+    bad = []
+    for t, g in list(raw.groupby("Ticker"))[:8]:
+        C = [plain(v) for v in g["Close"]]
+        V = [None if v is None or v != v else int(v) for v in g["Volume"]]
+        obv = model.obv(C, V)
+        rsi = model.rsi(obv, 14)
+        bh, bl, bw = model.bollinger(rsi, 20, 2.0)
+        want = {"ch_obv": obv, "ch_obv_rsi_14": rsi, "ch_bbh": bh, "ch_bbl": bl, "ch_bbw": bw, "ch_roc": model.roc(C, 6)}
+        got = out[out["Ticker"] == t].sort_values("bar_no")
+        for c, vals in want.items():
+            for i, (a, b) in enumerate(zip(got[c].tolist(), vals)):
+                if not model.close_enough(plain(a), b, rel=1e-9):
+                    bad.append((t, c, i + 1, a, b))
+                    break
+    assert not bad, bad[:5]
