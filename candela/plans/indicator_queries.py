@@ -339,6 +339,8 @@ FROM b
 """
 
 
+DEFAULT_CODES_SQL = tuple(c for _, _, cs in DEFAULT_INDICATOR_SQL for c in cs)
+
 ENRICHED_DAILY_SQL = enriched_sql()
 ENRICHED_DAILY_IN_FILE_ORDER_SQL = enriched_sql(order="pos")
 ENRICHED_SINCE_DATE_SQL = f"SELECT * FROM ({ENRICHED_DAILY_SQL}) WHERE TradingDate >= DATE '2026-07-01'"

@@ -35,6 +35,7 @@ ENRICHED = {
     "enrich_selected_tickers": (enrichment.enrich_selected_tickers, iq.SELECTED_TICKERS_SQL),
     "enrich_minute_resampled": (enrichment.enrich_minute_resampled, quality.MINUTE_ENRICHED_SQL),
     "upsert_enriched_bars": (quality.upsert_enriched_bars, quality.CURRENT_ENRICHED_SQL),
+    "recompute_after_corrections": (quality.recompute_after_corrections, quality.RECOMPUTE_AFTER_CORRECTIONS_SQL),
     "enrich_configured": (enrichment.enrich_configured, iq.SWING_SQL),
     "custom_indicator": (enrichment.custom_indicator, iq.CUSTOM_SQL),
     "indicator_failure_isolation": (enrichment.indicator_failure_isolation, iq.FAULTY_SQL),
