@@ -585,3 +585,51 @@ FAULTY_SQL = spec_set_sql(
     null_columns=("fl_rsi_adj", "fl_kama_10"),
     column_order=["fl_rsi_adj", "fl_macd", "fl_macds", "fl_kama_10", "fl_atr_30"],
 )
+
+
+def _rsi_over(source_sql: str, col: str, n: int, out: str) -> str:
+    """RSI of column ``col`` of another statement's rows (Ticker, TradingDate, bar_no, ...)."""
+    return f"""
+WITH RECURSIVE o AS ({source_sql}),
+d AS (
+  SELECT Ticker, TradingDate, bar_no,
+         CAST(coalesce({col} - lag({col}) OVER (PARTITION BY Ticker ORDER BY bar_no), 0) AS DOUBLE) AS dl
+  FROM o
+),
+r AS (
+  SELECT Ticker, TradingDate, bar_no, 0e0 AS u, 0e0 AS dn FROM d WHERE bar_no = 1
+  UNION ALL
+  SELECT d.Ticker, d.TradingDate, d.bar_no, r.u * {n - 1} / {n} + greatest(d.dl, 0) / {n}, r.dn * {n - 1} / {n} + greatest(-d.dl, 0) / {n}
+  FROM r JOIN d ON d.Ticker = r.Ticker AND d.bar_no = r.bar_no + 1
+)
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {n} THEN CASE WHEN dn = 0 THEN 100 ELSE 100 - 100 / (1 + u / dn) END END AS {out}
+FROM r
+"""
+
+
+def _bands_over(source_sql: str, col: str, n: int, dev: float, outs: tuple[str, str, str]) -> str:
+    hb, lb, wb = outs
+    return f"""
+WITH o AS ({source_sql}),
+b AS (
+  SELECT *, avg({col}) OVER f AS mid, stddev_pop({col}) OVER f AS sd, count({col}) OVER f AS n
+  FROM o WINDOW f AS (PARTITION BY Ticker ORDER BY bar_no ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)
+)
+SELECT Ticker, TradingDate, bar_no,
+       CASE WHEN bar_no >= {n} AND n = {n} THEN mid + {dev}e0 * sd END AS {hb},
+       CASE WHEN bar_no >= {n} AND n = {n} THEN mid - {dev}e0 * sd END AS {lb},
+       CASE WHEN bar_no >= {n} AND n = {n} THEN ((mid + {dev}e0 * sd) - (mid - {dev}e0 * sd)) / nullif(mid, 0) * 100 END AS {wb}
+FROM b
+"""
+
+
+_CH_OBV = OBV_SQL.replace("crma_ta_vol_c_obv", "ch_obv")
+_CH_RSI = _rsi_over(_CH_OBV, "ch_obv", 14, "ch_obv_rsi_14")
+
+CHAINED_SQL = spec_set_sql([
+    ("x1", _CH_OBV, ["ch_obv"]),
+    ("x2", _CH_RSI, ["ch_obv_rsi_14"]),
+    ("x3", _bands_over(_CH_RSI, "ch_obv_rsi_14", 20, 2, ("ch_bbh", "ch_bbl", "ch_bbw")), ["ch_bbh", "ch_bbl", "ch_bbw"]),
+    ("x4", window_sql("roc", 6, "ch_roc"), ["ch_roc"]),
+])

@@ -38,6 +38,7 @@ ENRICHED = {
     "recompute_after_corrections": (quality.recompute_after_corrections, quality.RECOMPUTE_AFTER_CORRECTIONS_SQL),
     "enrich_configured": (enrichment.enrich_configured, iq.SWING_SQL),
     "custom_indicator": (enrichment.custom_indicator, iq.CUSTOM_SQL),
+    "enrich_chained_specs": (enrichment.enrich_chained_specs, iq.CHAINED_SQL),
     "indicator_failure_isolation": (enrichment.indicator_failure_isolation, iq.FAULTY_SQL),
     "indicator_null_coverage": (reports.indicator_null_coverage, reports.INDICATOR_NULL_COVERAGE_SQL),
 }
