@@ -372,17 +372,18 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
         # One pass: the signal averages read the fast and slow averages in the kernel.
         jobs1, jobs2 = jobs1 + chained, []
     df = run_ema_stage(df, key, jobs1, chunk_rows, single)
-    for name, val in post1:
-        df = df.withColumn(name, val)
+    if post1:
+        df = df.withColumns(dict(post1))
     if jobs2:
         if not single:
             # The signal's seeds read the first stage's output; write it once.
             df = materialize(df)
         df = run_ema_stage(df, key, jobs2, chunk_rows, single)
-    for name, val in post2:
-        df = df.withColumn(name, val)
+    if post2:
+        df = df.withColumns(dict(post2))
 
     by_target = {st_out[2]: st for st in steps for st_out in st.outputs}
+    last: dict[str, Column] = {}
     for target, val in final:
         if target is None:
             continue
@@ -390,10 +391,12 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
         value = F.when(bar >= st.spec.warmup, val)
         if st.spec.indicator == "obv" and st.integral_inputs.get("volume", False):
             value = value.cast("long")
-        df = df.withColumn(target, value)
+        last[target] = value
     for st in steps:
         for method, _code, target in st.outputs:
             if method not in KINDS[st.spec.indicator]["methods"]:
-                df = df.withColumn(target, null_double())
+                last[target] = null_double()
+    if last:
+        df = df.withColumns(last)
     temps = [c for c in df.columns if c.startswith("_t") and c[2:3].isdigit()]
     return df.drop(*temps, CHUNK, CTX)
