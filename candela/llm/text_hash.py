@@ -70,8 +70,11 @@ def _segments(data: np.ndarray, offsets: np.ndarray):
         at = min(int(end), len(data))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each row where its words start among them."""
+def words(data: np.ndarray, offsets: np.ndarray, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each row where its words start among them.
+
+    With ``first_bytes``, only so many bytes from the start of each word count.
+    """
     hashes, starts = [], []
     for a, b in _segments(data, offsets):
         part = data[a:b]
@@ -83,6 +86,8 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         first[1:] &= edge[1:-1] | ~solid[:-1]
         last[:-1] &= edge[1:-1] | ~solid[1:]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
+        if first_bytes:
+            e = np.minimum(e, s + first_bytes)
         up, down = _powers(1 << max(20, (len(part) - 1).bit_length()))
         total = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(_BYTE[part] * up[: len(part)], out=total[1:])
