@@ -8,8 +8,8 @@ form groups that the smallest id represents.
 
 Work per group of copies stays bounded. Documents with equal sets are one class
 from the start. Inside a bucket of the index, classes are compared with a few
-pivots at a time instead of with each other, and a pair is only formed when the
-shingles that no other candidate shares still allow the required similarity.
+pivots at a time instead of with each other, and a pair is only formed when exact
+upper bounds on its intersection still allow the required similarity.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from candela.llm.work import if_small, keep, slices
 RING = 1 << 20
 MISS = 1e-6
 BAND_ROWS = 5
+GROUP_BITS = 7
 
 
 def band_count(percent: int) -> int:
@@ -91,16 +92,19 @@ def _signatures(docs: DataFrame, k: int, bands: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
+    """Per row: id, its distinct shingles, and how many of them fall in each of 128 hash groups."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             sets = [own.view(np.int64) for own in _sets(batch, k)]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))],
-                names=["id", "shingles"],
-            )
+            groups = [np.bincount(own.view(np.uint64) >> np.uint64(64 - GROUP_BITS), minlength=1 << GROUP_BITS) for own in sets]
+            lists = []
+            for arrays, kind in ((sets, pa.int64()), (groups, pa.int32())):
+                ends = np.concatenate([[0], np.cumsum([len(a) for a in arrays])])
+                lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays), kind)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["id", "shingles", "groups"])
 
-    return docs.mapInArrow(run, "id bigint, shingles array<bigint>")
+    return docs.mapInArrow(run, "id bigint, shingles array<bigint>, groups array<int>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -131,6 +135,12 @@ def _possible(percent: int, x_shared: Column, x_n: Column, y_shared: Column, y_n
     return (100 + percent) * F.least(x_shared, y_shared) >= percent * (x_n + y_n)
 
 
+def _overlapping(percent: int, x_groups: Column, x_n: Column, y_groups: Column, y_n: Column) -> Column:
+    """Whether two sets can reach the similarity, given how their shingles spread over hash groups."""
+    most = F.aggregate(F.zip_with(x_groups, y_groups, lambda x, y: F.least(x, y)), F.lit(0), lambda a, b: a + b)
+    return (100 + percent) * most >= percent * (x_n + y_n)
+
+
 def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, component) for all classes that are linked with a smaller one."""
     spark = docs.sparkSession
@@ -140,12 +150,12 @@ def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
     candidates = keep(members.select("rep", "n").distinct())
 
     wanted = if_small(candidates.select(F.col("rep").alias("id")).distinct())
-    sets = keep(_shingle_sets(docs.join(wanted, "id", "left_semi"), k).join(candidates, F.expr("id = rep and size(shingles) = n")).select("id", "n", "shingles"))
+    sets = keep(_shingle_sets(docs.join(wanted, "id", "left_semi"), k).join(candidates, F.expr("id = rep and size(shingles) = n")).select("id", "n", "shingles", "groups"))
     # A shingle that one candidate alone has can't be part of any intersection.
     alone = sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("rep"), F.count("*").alias("c"))
     alone = alone.where("c = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    facts = keep(candidates.join(alone, "rep", "left").select("rep", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")))
-    open_ = members.join(facts, "rep").where(100 * F.col("shared") >= percent * F.col("n")).withColumn("component", F.col("rep"))
+    sharing = keep(candidates.join(alone, "rep", "left").select("rep", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")))
+    open_ = members.join(sharing, "rep").where(100 * F.col("shared") >= percent * F.col("n")).withColumn("component", F.col("rep"))
     labels = spark.createDataFrame([], "node bigint, component bigint")
     pivots_per_key = 1
     while True:
@@ -156,11 +166,14 @@ def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
             return labels
         # The members that share most of their shingles stand nearest to the others.
         lot = F.pmod(F.xxhash64("rep"), F.lit(pivots_per_key)).alias("lot")
-        central = F.struct((-F.col("shared") / F.col("n")).alias("apart"), "rep", "n", "shared", "component")
+        facts = [c for c in ("rep", "n", "shared", "component", "groups") if c in open_.columns]
+        central = F.struct((-F.col("shared") / F.col("n")).alias("apart"), *facts)
         pivots = keep(open_.groupBy("key", lot).agg(F.min(central).alias("p")).select("key", "p.*"))
-        p = pivots.select("key", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "shared", "component")])
-        near = F.col("component") != F.col("p_component")
-        pairs = open_.join(p, "key").where(near & _possible(percent, F.col("shared"), F.col("n"), F.col("p_shared"), F.col("p_n")))
+        p = pivots.select("key", *[F.col(c).alias(f"p_{c}") for c in facts])
+        near = (F.col("component") != F.col("p_component")) & _possible(percent, F.col("shared"), F.col("n"), F.col("p_shared"), F.col("p_n"))
+        if "groups" in facts:
+            near = near & _overlapping(percent, F.col("groups"), F.col("n"), F.col("p_groups"), F.col("p_n"))
+        pairs = open_.join(p, "key").where(near)
         pairs = keep(pairs.select(F.greatest("rep", "p_rep").alias("x"), F.least("rep", "p_rep").alias("y"), F.least("component", "p_component").alias("a"), F.greatest("component", "p_component").alias("b")).distinct())
         x = sets.select(F.col("id").alias("x"), F.col("n").alias("xn"), F.col("shingles").alias("xs"))
         y = sets.select(F.col("id").alias("y"), F.col("n").alias("yn"), F.col("shingles").alias("ys"))
@@ -175,6 +188,9 @@ def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
         # A pivot has been held against its whole bucket.
         open_ = open_.join(pivots.select("key", "rep"), ["key", "rep"], "left_anti")
         pivots_per_key *= 8
+        if "groups" not in facts:
+            # The first round settles most buckets; what is left gets the closer look.
+            open_ = open_.join(sets.select(F.col("id").alias("rep"), "groups"), "rep")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
