@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from candela.llm.text_hash import text_bytes, words
-from candela.llm.work import slices
+from candela.llm.work import keep, slices
 
 BUCKET_BITS = 20
 WORD_STARTS = (4, 6)
@@ -98,7 +98,9 @@ def fit_grades(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades
     return weights, np.cumsum(np.append(theta[:1], np.exp(theta[1:])))
 
 
-def _sampled_features(docs: DataFrame, labels: DataFrame, sample_rows: int) -> pa.Table:
+def _sampled_features(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """Per sampled document: id, toxic, n_words, and its feature buckets with their counts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             rows, buckets, n_words = text_features(batch.column(1))
@@ -109,7 +111,23 @@ def _sampled_features(docs: DataFrame, labels: DataFrame, sample_rows: int) -> p
 
     sample = labels.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     rows = docs.join(F.broadcast(sample), "id").select("id", "text", "toxic")
-    return rows.mapInArrow(run, "id bigint, toxic int, n_words bigint, buckets array<int>, counts array<int>").toArrow().sort_by("id")
+    return rows.mapInArrow(run, "id bigint, toxic int, n_words bigint, buckets array<int>, counts array<int>")
+
+
+def _only(sample: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """The sample with the chosen buckets alone, numbered by their place among them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, buckets, counts = batch.column(3).offsets.to_numpy(), *(batch.column(i).flatten().to_numpy() for i in (3, 4))
+            ends = ends - ends[0]
+            place = np.minimum(np.searchsorted(chosen, buckets), len(chosen) - 1)
+            used = chosen[place] == buckets
+            ends = pa.array(np.append(0, np.cumsum(used))[ends], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[used].astype(np.int32))) for x in (place, counts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists], names=batch.schema.names)
+
+    return sample.mapInArrow(run, sample.schema)
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Model:
@@ -120,33 +138,36 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     labels = labels.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("int").alias("toxic"))
-    table = _sampled_features(docs, labels.where("id is not null and toxic is not null").dropDuplicates(["id"]), sample_rows).combine_chunks()
-    toxic = table["toxic"].to_numpy() > 0
+    sample = keep(_sampled_features(docs, labels.where("id is not null and toxic is not null").dropDuplicates(["id"]), sample_rows))
     width = 1 << BUCKET_BITS
-    if not toxic.any():
+    n, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") > 0)).first()
+    if not n_toxic:
         return Model(np.zeros(width, dtype=np.float32), np.full(GRADES, np.inf))
+
+    # Features that toxic texts favour most clearly.
+    seen = sample.select(F.explode("buckets").alias("bucket"), (F.col("toxic") > 0).alias("toxic")).groupBy("bucket")
+    seen = seen.agg((F.count_if("toxic") + 0.5).alias("with"), (F.count_if(~F.col("toxic")) + 0.5).alias("without"))
+    odds = F.log(F.col("with") / (n_toxic + 1)) - F.log(F.col("without") / (n - n_toxic + 1))
+    clear = F.col("odds") / F.sqrt(1 / F.col("with") + 1 / F.col("without"))
+    seen = seen.where("with + without >= 4").withColumn("odds", odds).withColumn("clear", clear).where(F.col("clear") > CLEAR)
+    rows = sorted(tuple(row) for row in seen.orderBy(F.desc("clear"), "bucket").limit(FEATURES).select("bucket", "odds", "clear").collect())
+    if not rows:
+        return Model(np.zeros(width, dtype=np.float32), np.full(GRADES, np.inf))
+    chosen, odds, clear = (np.array(x) for x in zip(*rows))
+
+    table = _only(sample, chosen).toArrow().sort_by("id").combine_chunks()
+    toxic = table["toxic"].to_numpy() > 0
     n_words = np.maximum(table["n_words"].to_numpy(), 1)
     lists = [table[c].combine_chunks() for c in ("buckets", "counts")]
     rows = np.repeat(np.arange(len(toxic)), np.diff(lists[0].offsets.to_numpy()))
-    buckets, counts = (x.flatten().to_numpy() for x in lists)
-
-    # Features that toxic texts favour most clearly.
-    with_, without = (np.bincount(buckets[toxic[rows] == side], minlength=width) for side in (True, False))
-    odds = np.log((with_ + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((~toxic).sum() + 1))
-    clear = odds / np.sqrt(1 / (with_ + 0.5) + 1 / (without + 0.5))
-    clear[with_ + without < 3] = 0
-    chosen = np.sort(np.argsort(-clear, kind="stable")[:FEATURES])
-    chosen = chosen[clear[chosen] > CLEAR]
-    place = np.full(width, -1)
-    place[chosen] = np.arange(len(chosen))
+    columns, counts = (x.flatten().to_numpy() for x in lists)
 
     telling = (odds > np.log(8)) & (clear > 3)
-    density = np.bincount(rows, counts * telling[buckets], minlength=len(toxic)) / n_words
+    density = np.bincount(rows, counts * telling[columns], minlength=len(toxic)) / n_words
     cuts = np.quantile(density[toxic], np.arange(1, GRADES) / GRADES)
     grades = np.where(toxic, 1 + np.searchsorted(cuts, density), 0)
 
-    used = place[buckets] >= 0
-    fitted, thresholds = fit_grades(rows[used], place[buckets[used]], np.log2(1 + counts[used]), grades, len(chosen))
+    fitted, thresholds = fit_grades(rows, columns, np.log2(1 + counts), grades, len(chosen))
     weights = np.zeros(width, dtype=np.float32)
     weights[chosen] = fitted
     return Model(weights, thresholds)
