@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from candela.functions.columns import no_nan
 from candela.operators.sequence import CHUNK, CTX, NROWS, chunk_layout, last_chunk, sequence_bars, series_window
@@ -81,13 +82,26 @@ def quality_report(df: DataFrame, key: str = "Ticker", time_col: str = "TradingD
     )
 
 
+def _period_start(df: DataFrame, unit: str, time_col: str) -> Column:
+    """Start of the minute or other unit; times without a zone never pass through the session's."""
+    t = F.col(time_col)
+    if df.schema[time_col].dataType != TimestampNTZType() or unit != "minute":
+        return F.date_trunc(unit, t).cast(df.schema[time_col].dataType)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("second"), t))
+
+
+def _seconds_between(later: Column, earlier: Column) -> Column:
+    difference = later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")
+    return difference.cast("interval second").cast("decimal(20,6)").cast("double")
+
+
 def resample(df: DataFrame, unit: str = "minute", key: str = "Ticker", time_col: str = "TradingDate") -> DataFrame:
     """Aggregate bars into coarser bars per key: first open, last close, extremes, sums.
 
     Open and Close come from the earliest and latest source bar of each
     period, even when that value is missing; High and Low skip missing values.
     """
-    period = F.date_trunc(unit, F.col(time_col)).cast(df.schema[time_col].dataType)
+    period = _period_start(df, unit, time_col)
     return (
         df.withColumn("_period", period)
         .groupBy(key, "_period")
@@ -121,8 +135,8 @@ def late_arrivals(
     with a large share of rows is not one task.
     """
     rows = df.where(F.col(key).isNotNull())
-    delay = (F.unix_micros(F.col(received_col).cast("timestamp")) - F.unix_micros(F.col(time_col).cast("timestamp"))) / 1e6
-    rows = rows.withColumn("_delay", delay).withColumn("_t", F.unix_micros(F.col(time_col).cast("timestamp")))
+    delay = _seconds_between(F.col(received_col), F.col(time_col))
+    rows = rows.withColumn("_delay", delay).withColumn("_t", F.col(time_col))
     numbered, _ = sequence_bars(rows.select(key, received_col, pos, "_delay", "_t"), key, [received_col], pos, chunk_rows)
     lay = chunk_layout(numbered, chunk_rows, 0)
     w_before = series_window(key).rowsBetween(Window.unboundedPreceding, -1)

@@ -186,7 +186,8 @@ def _lookback(st: _Step) -> int:
     if kind in ("rsi", "obv", "eom", "atr"):
         return 1
     if kind in CUSTOM:
-        return CUSTOM[kind][1]
+        # A spec may ask for longer windows than the registered lookback foresees.
+        return max(CUSTOM[kind][1], s.warmup, *(s.iparam(name) for name in KINDS[kind]["params"]))
     return 0
 
 

@@ -103,17 +103,13 @@ def select_tickers(bars: DataFrame, tickers) -> DataFrame:
     return bars.where(F.col(KEY).isin(list(tickers)))
 
 
-def enrich_selected_tickers(spark, sf_dir, tickers=None):
+def enrich_selected_tickers(spark, sf_dir, tickers=("BSGON",)):
     """Enrich only the requested tickers; values equal a full-table run.
 
     Series are independent, so filtering before enrichment gives the same
-    values as filtering after it. Without a list, the three first tickers in
-    name order are taken.
+    values as filtering after it.
     """
-    bars = _daily(spark, sf_dir)
-    if tickers is None:
-        tickers = bars.where(F.col(KEY).isNotNull()).select(KEY).distinct().orderBy(KEY).limit(3)
-    return enrich_bars(select_tickers(bars, tickers))
+    return enrich_bars(select_tickers(_daily(spark, sf_dir), tickers))
 
 
 def enrich_since_date(spark, sf_dir, since="2026-07-01"):

@@ -357,7 +357,7 @@ FROM e
 
 SELECTED_TICKERS_SQL = f"""
 SELECT * FROM ({ENRICHED_DAILY_SQL})
-WHERE Ticker IN (SELECT DISTINCT Ticker FROM daily_bars WHERE Ticker IS NOT NULL ORDER BY Ticker LIMIT 3)
+WHERE Ticker = 'BSGON'
 """
 
 

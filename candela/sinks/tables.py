@@ -3,7 +3,8 @@
 * ``replace`` (default): the old contents are gone after the write. A folder
   is written to a staging folder beside the target and swapped in by renames
   once every task has finished, so a stopped job leaves the old contents (or
-  nothing) and never a half-written table. A JDBC table is written to a
+  nothing) and never a half-written table. If it stops between the renames, the
+  next access restores the old contents. A JDBC table is written to a
   staging table and renamed in one transaction.
 * ``append``: rows are added; the table is created when absent.
 * ``fail``: refuses with ``TableExists`` when the target exists, touching nothing.
@@ -33,8 +34,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _fs(spark, path)
-    return fs.exists(jpath)
+    fs, jpath, jvm = _fs(spark, path)
+    return _settled(fs, jpath, jvm)
+
+
+def _beside(path, purpose: str, jvm):
+    """A name next to a table folder that Spark's readers skip."""
+    return jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{path.getName()}.{purpose}")
+
+
+def _settled(fs, path, jvm) -> bool:
+    """Whether a table exists, after restoring one that a stopped replacement left retired."""
+    if not fs.exists(path):
+        retired = fs.globStatus(_beside(path, "retired-*", jvm)) or []
+        if len(retired):
+            fs.rename(retired[0].getPath(), path)
+    return fs.exists(path)
 
 
 def write_folder(df: DataFrame, path: str, mode: str = "replace", partition_by: list[str] | None = None) -> str:
@@ -47,7 +62,8 @@ def write_folder(df: DataFrame, path: str, mode: str = "replace", partition_by:
     def writer(w):
         return w.partitionBy(*partition_by) if partition_by else w
 
-    if mode == "fail" and fs.exists(target):
+    exists = _settled(fs, target, jvm)
+    if mode == "fail" and exists:
         raise TableExists(f"table at {path} already exists")
     if mode == "append":
         writer(df.write.mode("append")).parquet(path)
@@ -56,10 +72,10 @@ def write_folder(df: DataFrame, path: str, mode: str = "replace", partition_by:
         writer(df.write.mode("errorifexists")).parquet(path)
         return path
     token = uuid.uuid4().hex[:12]
-    staging = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.staging-{token}")
-    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{token}")
+    staging = _beside(target, f"staging-{token}", jvm)
+    retired = _beside(target, f"retired-{token}", jvm)
     writer(df.write.mode("errorifexists")).parquet(staging.toString())
-    had_old = fs.exists(target)
+    had_old = exists
     if had_old and not fs.rename(target, retired):
         raise OSError(f"could not retire {path}")
     if not fs.rename(staging, target):

@@ -18,23 +18,12 @@ log = logging.getLogger(__name__)
 
 POS = "_pos"
 ROW_LABEL = "__index_level_0__"
-_ROW_BITS = 40  # rows per file addressable in _pos before the file ordinal starts
-
-
-def _normalise(uri: str) -> str:
-    if uri.startswith("file:///"):
-        return "file:/" + uri[len("file:///"):]
-    return uri
-
 
 def _file_position(df: DataFrame) -> Column:
     row = F.col("_metadata.row_index")
-    files = sorted({_normalise(u) for u in df.inputFiles()})
-    if len(files) <= 1:
+    if len(df.inputFiles()) <= 1:
         return row
-    # Ordinal of the file in name order, then the row inside it.
-    ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("_metadata.file_path"))
-    return (ordinal - 1) * F.lit(1 << _ROW_BITS) + row
+    return F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row"))
 
 
 def read_bars(spark: SparkSession, path: str, drop_row_label: bool = True) -> DataFrame:
