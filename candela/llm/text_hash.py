@@ -108,7 +108,7 @@ def shingles(hashes: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray,
     n = np.maximum(counts - k + 1, np.minimum(counts, 1))
     at = np.concatenate([[0], np.cumsum(n)])
     total = np.zeros(max(len(hashes), 1), dtype=np.uint64)
-    for j in range(k):
+    for j in range(min(k, len(hashes))):
         total[: len(hashes) - j] += hashes[j:] * _PLACE[j]
     keep = np.zeros(len(total), dtype=bool)
     whole = counts >= k
