@@ -115,6 +115,8 @@ def components(edges: DataFrame) -> DataFrame:
     that are their own component.
     """
     links = keep(edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi != lo").distinct())
+    if links.isEmpty():
+        return links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     state = None
     while True:
         both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
@@ -157,6 +159,7 @@ def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
     sharing = keep(candidates.join(alone, "rep", "left").select("rep", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")))
     open_ = members.join(sharing, "rep").where(100 * F.col("shared") >= percent * F.col("n")).withColumn("component", F.col("rep"))
     labels = spark.createDataFrame([], "node bigint, component bigint")
+    facts = ["rep", "n", "shared", "component"]
     pivots_per_key = 1
     while True:
         # Only buckets that still hold several components can add a link.
@@ -166,14 +169,16 @@ def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
             return labels
         # The members that share most of their shingles stand nearest to the others.
         lot = F.pmod(F.xxhash64("rep"), F.lit(pivots_per_key)).alias("lot")
-        facts = [c for c in ("rep", "n", "shared", "component", "groups") if c in open_.columns]
         central = F.struct((-F.col("shared") / F.col("n")).alias("apart"), *facts)
         pivots = keep(open_.groupBy("key", lot).agg(F.min(central).alias("p")).select("key", "p.*"))
-        p = pivots.select("key", *[F.col(c).alias(f"p_{c}") for c in facts])
+        m, p = open_, pivots.select("key", *[F.col(c).alias(f"p_{c}") for c in facts])
         near = (F.col("component") != F.col("p_component")) & _possible(percent, F.col("shared"), F.col("n"), F.col("p_shared"), F.col("p_n"))
-        if "groups" in facts:
+        if pivots_per_key > 1:
+            # The first round settles most buckets; what is left gets the closer look.
+            m = m.join(sets.select(F.col("id").alias("rep"), "groups"), "rep")
+            p = p.join(sets.select(F.col("id").alias("p_rep"), F.col("groups").alias("p_groups")), "p_rep")
             near = near & _overlapping(percent, F.col("groups"), F.col("n"), F.col("p_groups"), F.col("p_n"))
-        pairs = open_.join(p, "key").where(near)
+        pairs = m.join(p, "key").where(near)
         pairs = keep(pairs.select(F.greatest("rep", "p_rep").alias("x"), F.least("rep", "p_rep").alias("y"), F.least("component", "p_component").alias("a"), F.greatest("component", "p_component").alias("b")).distinct())
         x = sets.select(F.col("id").alias("x"), F.col("n").alias("xn"), F.col("shingles").alias("xs"))
         y = sets.select(F.col("id").alias("y"), F.col("n").alias("yn"), F.col("shingles").alias("ys"))
@@ -187,10 +192,7 @@ def _links(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
             open_ = open_.join(moved, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
         # A pivot has been held against its whole bucket.
         open_ = open_.join(pivots.select("key", "rep"), ["key", "rep"], "left_anti")
-        pivots_per_key *= 8
-        if "groups" not in facts:
-            # The first round settles most buckets; what is left gets the closer look.
-            open_ = open_.join(sets.select(F.col("id").alias("rep"), "groups"), "rep")
+        pivots_per_key *= 64
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
