@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from candela.functions.columns import no_nan
 from candela.operators.sequence import CHUNK, CTX, NROWS, chunk_layout, last_chunk, sequence_bars, series_window
@@ -85,6 +85,8 @@ def quality_report(df: DataFrame, key: str = "Ticker", time_col: str = "TradingD
 def _period_start(df: DataFrame, unit: str, time_col: str) -> Column:
     """Start of the minute or other unit; times without a zone never pass through the session's."""
     t = F.col(time_col)
+    if df.schema[time_col].dataType == DateType():
+        return F.trunc(t, unit)
     if df.schema[time_col].dataType != TimestampNTZType() or unit != "minute":
         return F.date_trunc(unit, t).cast(df.schema[time_col].dataType)
     return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("second"), t))
@@ -102,6 +104,7 @@ def resample(df: DataFrame, unit: str = "minute", key: str = "Ticker", time_col:
     period, even when that value is missing; High and Low skip missing values.
     """
     period = _period_start(df, unit, time_col)
+    totals = [c for c in ("Volume", "Trades") if c in df.columns]
     return (
         df.withColumn("_period", period)
         .groupBy(key, "_period")
@@ -110,11 +113,10 @@ def resample(df: DataFrame, unit: str = "minute", key: str = "Ticker", time_col:
             F.max(_num("High")).alias("High"),
             F.min(_num("Low")).alias("Low"),
             F.max_by(_num("Close"), F.col(time_col)).alias("Close"),
-            F.sum("Volume").cast("long").alias("Volume"),
-            F.sum("Trades").cast("long").alias("Trades"),
+            *[F.sum(c).cast("long").alias(c) for c in totals],
         )
         .withColumnRenamed("_period", time_col)
-        .select(key, time_col, "Open", "High", "Low", "Close", "Volume", "Trades")
+        .select(key, time_col, "Open", "High", "Low", "Close", *totals)
     )
 
 

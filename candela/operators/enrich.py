@@ -5,8 +5,8 @@ key is kept and keeps its input columns; each series (the rows of one key, or
 the whole table without a key) is ordered by time and then file position.
 
 Specs are applied in order. Inputs bind by position to bar columns or to
-earlier outputs; a spec whose indicator is unknown or whose input column is
-absent yields NULL outputs and a warning, and every other spec still runs.
+earlier outputs; a spec whose indicator is unknown, whose input column is
+absent or not numeric, or whose parameters are faulty yields NULL outputs and a warning, and every other spec still runs.
 A later spec writing an existing column replaces it in place.
 
 Execution, per dependency level of the specs:
@@ -24,6 +24,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import NumericType
 
 from candela.functions.columns import as_number, is_integral, null_double, safe_div
 from candela.functions.recurrence import EmaJob, run_ema_stage
@@ -40,7 +41,7 @@ from candela.operators.sequence import (
 )
 from candela.session import materialize
 from candela.sources.bars import POS, with_position
-from candela.specs import CUSTOM, DEFAULT_SPECS, KINDS, IndicatorSpec
+from candela.specs import CUSTOM, DEFAULT_SPECS, KINDS, IndicatorSpec, parameter_faults
 
 log = logging.getLogger(__name__)
 
@@ -80,10 +81,16 @@ def plan_specs(df: DataFrame, specs) -> tuple[list[_Step], dict[str, str]]:
             roles = kind["inputs"]
             bound = list(s.inputs[: len(roles)])
             absent = [c for c in bound if c not in latest]
+            textual = [c for c in bound if latest.get(c) == c and not isinstance(df.schema[c].dataType, NumericType)]
+            faults = parameter_faults(s)
             if len(bound) < len(roles):
                 step.ok, step.reason = False, f"needs {len(roles)} inputs, got {len(bound)}"
             elif absent:
                 step.ok, step.reason = False, f"input column(s) absent: {absent}"
+            elif textual:
+                step.ok, step.reason = False, f"input column(s) not numeric: {textual}"
+            elif faults:
+                step.ok, step.reason = False, f"parameter(s) unknown or out of range: {faults}"
             else:
                 for role, c in zip(roles, bound):
                     step.inputs[role] = latest[c]
@@ -360,7 +367,11 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
 
     for st in steps:
         if st.spec.indicator in CUSTOM:
-            built = CUSTOM[st.spec.indicator][0](_Context(st, w, frame, bar))
+            try:
+                built = CUSTOM[st.spec.indicator][0](_Context(st, w, frame, bar))
+            except Exception as e:
+                log.warning("indicator %s (%s) failed: %s; its outputs are NULL", st.spec.indicator, ",".join(st.spec.codes), e)
+                built = {method: null_double() for method in KINDS[st.spec.indicator]["methods"]}
             for method, val in built.items():
                 masked(st, method, val, w1)
 

@@ -16,8 +16,9 @@ from candela.operators.cleaning import latest_versions, resample
 from candela.operators.enrich import enrich
 from candela.operators.sequence import BAR
 from candela.plans.job import DEFAULT_TABLE, enrich_bars, run_enrichment_job, table_root
-from candela.sinks.tables import TableExists, write_folder
-from candela.sources.bars import POS, read_bars, table_path
+from candela.operators.user_series import AdaptiveAverage, SeriesIndicator
+from candela.sinks.tables import TableExists, make_folder, write_folder
+from candela.sources.bars import POS, DatasetNotFound, read_bars, table_path
 from candela.specs import DEFAULT_SPECS, load_spec_set
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,34 @@ def enrich_job_fail_if_exists(spark, sf_dir):
     return spark.read.parquet(path)
 
 
+def enrich_job_second_root(spark, sf_dir):
+    """The job on a dataset that only the second storage root holds.
+
+    A second run asks for a dataset that neither root holds; it must end with a
+    not-found error and leave the stored table as it is.
+    """
+    path = stored_table_path(spark, "enrich_job_second_root", fresh=True)
+    roots = [path.rsplit("/", 1)[0] + "/uploads", sf_dir]
+    make_folder(spark, roots[0])
+    run_enrichment_job(spark, "daily_bars", roots, path)
+    try:
+        run_enrichment_job(spark, "bars_in_neither_root", roots, path)
+        raise AssertionError("a dataset that no root holds was found")
+    except DatasetNotFound as e:
+        log.warning("second run refused as expected: %s", e)
+    return spark.read.parquet(path)
+
+
+ADAPTIVE_AVERAGE = SeriesIndicator("user_kama_10", ("Close",), AdaptiveAverage, warmup=30)
+
+
+def enrich_job_user_indicator(spark, sf_dir):
+    """The job with a user's adaptive average, empty for tickers with missing closes."""
+    path = stored_table_path(spark, "enrich_job_user_indicator")
+    run_enrichment_job(spark, "daily_bars", [sf_dir], path, series_indicators=(ADAPTIVE_AVERAGE,))
+    return spark.read.parquet(path)
+
+
 def write_enriched_folder(spark, sf_dir):
     """Write enriched daily bars as a Parquet folder (replacing it) and read it back."""
     bars = read_bars(spark, table_path(sf_dir, "daily_bars"))

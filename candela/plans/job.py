@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from candela.operators.enrich import enrich
 from candela.operators.reports import load_summary
+from candela.operators.user_series import SeriesIndicator, add_series_indicators
 from candela.sinks.tables import write_folder, write_jdbc
 from candela.sources.bars import POS, read_dataset
 from candela.specs import DEFAULT_SPECS, INDICATOR_PREFIX, KINDS
@@ -71,17 +72,24 @@ def run_enrichment_job(
     jdbc_url: str | None = None,
     jdbc_table: str = DEFAULT_TABLE,
     jdbc_properties: dict | None = None,
+    series_indicators: tuple[SeriesIndicator, ...] = (),
 ) -> dict:
     """Enrich a named dataset and store it; returns a status with the load summary.
 
     The table is a Parquet folder at ``table_path``, or, with ``jdbc_url``, the
-    database table ``jdbc_table``.
+    database table ``jdbc_table``. Columns of ``series_indicators``, the user's
+    own, follow those of ``specs``; they need a dataset with tickers and dates.
     """
     if (table_path is None) == (jdbc_url is None):
         raise ValueError("give exactly one of table_path and jdbc_url")
     bars = read_dataset(spark, dataset, roots)
     check_inputs(bars.drop(POS), specs, dataset)
-    enriched = enrich_bars(bars, specs)
+    if series_indicators:
+        own = [i.column for i in series_indicators]
+        enriched = enrich_bars(add_series_indicators(bars, list(series_indicators)), specs)
+        enriched = enriched.select(*[c for c in enriched.columns if c not in own], *own)
+    else:
+        enriched = enrich_bars(bars, specs)
     target = table_path or f"{jdbc_url} {jdbc_table}"
     try:
         if jdbc_url:

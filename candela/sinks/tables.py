@@ -38,6 +38,11 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return _settled(fs, jpath, jvm)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath, _ = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def _beside(path, purpose: str, jvm):
     """A name next to a table folder that Spark's readers skip."""
     return jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{path.getName()}.{purpose}")

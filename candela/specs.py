@@ -182,6 +182,13 @@ DEFAULT_CODES: tuple[str, ...] = tuple(code for s in DEFAULT_SPECS for _, code i
 INDICATOR_PREFIX = "crma_ta_"
 
 
+def parameter_faults(s: IndicatorSpec) -> list[str]:
+    """Parameters that the indicator doesn't have, and window lengths below one bar."""
+    known = KINDS[s.indicator]["params"]
+    lengths = () if s.indicator in CUSTOM else [name for name in known if name != "window_dev"]
+    return [p.name for p in s.params if p.name not in known or (p.name in lengths and not p.value >= 1)]
+
+
 def load_spec_set(specs_df: DataFrame, spec_set: str) -> tuple[IndicatorSpec, ...]:
     """Read one named spec set from an ``indicator_specs`` table, in position order.
 
