@@ -137,6 +137,18 @@ def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list
     return out, y, started, gap
 
 
+class RunningAverage:
+    """An average that takes one value at a time and keeps its state."""
+
+    def __init__(self, job: EmaJob):
+        self.job, self.y, self.started, self.gap, self.seen = job, 0.0, False, 0, 0
+
+    def __call__(self, x: float | None) -> float | None:
+        (y,), self.y, self.started, self.gap = _run(self.job, [x], self.y, self.started, self.gap)
+        self.seen += x is not None
+        return y if self.seen >= self.job.min_periods else None
+
+
 def _summary_fields(i: int) -> list[T.StructField]:
     return [
         T.StructField(f"h{i}", T.BooleanType()),
