@@ -53,7 +53,8 @@ def _settled(fs, path, jvm) -> bool:
     if not fs.exists(path):
         retired = fs.globStatus(_beside(path, "retired-*", jvm)) or []
         if len(retired):
-            fs.rename(retired[0].getPath(), path)
+            # An earlier stop may have left an older copy as well.
+            fs.rename(max(retired, key=lambda copy: copy.getModificationTime()).getPath(), path)
     return fs.exists(path)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.plans.job import run_enrichment_job
-from candela.sinks.tables import TableExists, write_folder, write_jdbc
+from candela.sinks.tables import TableExists, folder_exists, write_folder, write_jdbc
 from candela.sources.bars import DatasetNotFound, resolve_dataset
 
 
@@ -31,6 +31,21 @@ def test_folder_modes(spark, scratch):
     assert not [p for p in os.listdir(scratch) if "staging" in p or "retired" in p]
 
 
+def test_table_is_restored_after_a_stop_between_renames(spark, scratch):
+    path = f"{scratch}/t"
+    for rows, left in ((1, "retired-b"), (5, "retired-a")):
+        write_folder(spark.range(rows), path)
+        os.rename(path, f"{scratch}/.t.{left}")
+        os.utime(f"{scratch}/.t.{left}", (rows, rows))
+        if rows == 1:
+            # The older copy must not hide the newer one.
+            os.rename(f"{scratch}/.t.{left}", f"{scratch}/older")
+    os.rename(f"{scratch}/older", f"{scratch}/.t.retired-b")
+    assert folder_exists(spark, path) and spark.read.parquet(path).count() == 5
+    write_folder(spark.range(2), path, "append")
+    assert spark.read.parquet(path).count() == 7
+
+
 def test_jdbc_modes_on_embedded_database(spark, scratch):
     url = f"jdbc:derby:{os.path.join(scratch, 'db')};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
