@@ -6,54 +6,164 @@ entities get different ones, so references between texts survive.
 * Numbers, addresses and keys: the characters that vary are read as one number
   and permuted with a key within all strings of the same shape. A permutation
   can't collide. Card numbers stay valid, or invalid, under the check digit.
-* Names: a given name becomes another of the same gender and script from a
-  keyed permutation of the list; a surname is spelled from syllables of its
-  script. Surnames can collide, so all surnames of the corpus are checked and
-  those that do are spelled again.
+* Names are found by form and context: after a title, or as capitalised words in
+  running text. Each of a name's words is then replaced wherever the text has it,
+  so that a surname alone still points to the same person. A listed given name
+  becomes another of the same gender and script; all other words are respelled,
+  vowels for vowels and consonants for consonants, again by a permutation.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import string
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candela.llm.work import keep, slices
+from candela.llm.work import slices
 
-#: Given names by script and gender.
+#: Given names by script and gender, for surrogates of the same gender.
 GIVEN_NAMES = {
     ("latin", "f"): "Alice Anna Carmen Claire Elena Emma Ingrid Julia Laura Lucia Maria Marie Sarah Sofia Sophie".split(),
     ("latin", "m"): "Carlos David Hans Jean John Jonas Karl Lukas Marco Michael Paul Peter Pierre Robert Thomas".split(),
     ("cyrillic", "f"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "m"): "Александр Алексей Андрей Дмитрий Иван Михаил Сергей Юрий".split(),
 }
-SYLLABLES = {"latin": "ba be do fa ga ke la li mo na no pa re ro sa ta".split(), "cyrillic": "ба ве до га ка ле ли мо на но па ре ро са та ви".split()}
 _GENDER = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 
+def _letters() -> dict[str, str]:
+    """For each letter of Latin, Greek and Cyrillic names those of its script, case and sound."""
+    groups: dict[tuple, str] = {}
+    for c in map(chr, [*range(0x41, 0x180), *range(0x386, 0x3CF), *range(0x400, 0x460)]):
+        if c.isalpha() and c.isupper() != c.islower() and c not in "ªºŉ":
+            vowel = unicodedata.normalize("NFD", c)[0].lower() in "aeiouyæøœıαεηιουωаеиоуыэюяєіїё"
+            group = ord(c) >> 7, c.isupper(), vowel
+            groups[group] = groups.get(group, "") + c
+    return {c: letters for letters in groups.values() for c in letters}
+
+
+_LETTERS = _letters()
+_UPPER, _LOWER = ("".join(c for c in _LETTERS if c.isupper() == upper) for upper in (True, False))
+_REST = rf"(?:['’][{_UPPER}])?[{_LOWER}][{_UPPER}{_LOWER}]*(?:-[{_UPPER}][{_LOWER}]+)*"
+_WORDS = re.compile(rf"[{_UPPER}](?<![\w'’].){_REST}")
+#: Capitalised words in a row, with the initials and particles that may stand between the words of a name.
+_RUNS = re.compile(
+    rf"[{_UPPER}](?<![\w'’].){_REST}"
+    rf"(?: (?:(?:[{_UPPER}]\.|van|von|vom|zu|de|der|den|del|della|di|da|dos|du|la|le|el|al|bin|ibn) ){{0,3}}[{_UPPER}]{_REST})*"
+)
+_TITLES = frozenset(
+    """mr mrs ms miss mister dr prof professor sir lord lady dame herr herrn frau monsieur madame mme mlle señor señora señorita sr sra srta don doña
+    signor signora doctor doktor docteur г-н г-жа господин госпожа""".split()
+)
+#: Capitalised words that are no part of a person's name: sentence openers, calendar, places, institutions and works.
+_NO_NAMES = frozenset(
+    """a about after all also although an and another any are as at because before but by can did do does during each even every few finally recently originally actually usually generally currently eventually unfortunately additionally similarly first for from
+    had has have he her here his how however i if in indeed instead is it its last later many maybe meanwhile more most my near new next no not now of on once
+    one only or other our over perhaps several she since so some soon still such than that the their then there these they this those though through thus to
+    today tomorrow tonight two under until was we were what when where whether which while who whose why with without yesterday yet you your
+    au aussi aux avec ce cette ces chez comme dans de des donc du elle elles en et hier il ils je la le les leur lors mais nous on ou par pas pour quand que
+    qui sa sans ses si son sous sur un une vous
+    aber als am an auch auf aus bei beim bis da das dem den denn der des die dies diese dieser doch durch ein eine einem einen einer er es für gegen gestern
+    heute ich ihr im in ist man mit nach nicht noch nun nur ob oder ohne seit sich sie sind so um und uns unter vom von vor war was weil wenn wer wie wir wo
+    zu zum zur
+    al antes así aunque ayer como con cuando del desde después donde el ella ellos entre era es esa ese esta este hay hoy la las lo los más muy ni no nos o
+    para pero por porque que se según ser si sin sobre su sus también tras una uno y ya yo
+    monday tuesday wednesday thursday friday saturday sunday january february march april may june july august september october november december
+    montag dienstag mittwoch donnerstag freitag samstag sonntag januar februar märz mai juni juli oktober dezember spring summer autumn winter christmas easter
+    north south east west northern southern eastern western central upper lower great greater grand old san santa saint st los las fort port mount lake cape
+    river island islands valley bay beach bridge hill hills park garden gardens square street road avenue lane city town county state states province district
+    region republic kingdom union united american british english french german spanish italian european russian chinese japanese indian african asian latin
+    america europe africa asia australia england france germany spain italy russia china japan india canada mexico london paris berlin madrid rome york
+    angeles francisco zealand korea arabia ocean sea mountains world war nations
+    university college school institute academy department ministry office agency bureau board commission committee council court congress senate parliament
+    party government bank company corporation corp inc ltd llc group holdings association society foundation federation league club team church museum
+    library hospital hotel station airport press times post journal magazine news radio television award prize cup olympic games festival day week month year
+    act law bill article section chapter part figure table appendix volume edition license licence public general common creative commons apache foundation
+    software hardware windows linux google microsoft apple amazon facebook twitter java python machine data web internet computer science research
+    president prime minister king queen prince princess pope captain general colonel major officer director manager chief executive secretary judge
+    black white red blue green golden silver high supreme royal national international federal holy good happy dear best real free home star""".split()
+)
+_DETERMINERS = frozenset("the a an this that these those our your its der die das dem den des ein eine einen einem einer le la les un une el los las lo una il lo gli i".split())
+_ENDINGS = ("ing", "tion", "tions", "ment", "ness", "ung", "heit", "keit", "ción", "mente")
+
+_HEX = "0-9A-Fa-f"
 PATTERNS = {
     "email": r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+\b",
     "password": r"(?<=password=)\S+",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "secret": r"\b(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{32,64}\b",
+    "ipv6": rf"(?<![\w:.])(?=[{_HEX}:]*\d)(?:(?:[{_HEX}]{{1,4}}:){{7}}[{_HEX}]{{1,4}}|(?:[{_HEX}]{{1,4}}(?::[{_HEX}]{{1,4}}){{0,6}})?::(?:[{_HEX}]{{1,4}}(?::[{_HEX}]{{1,4}}){{0,6}})?)(?![\w:])",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
+    "iban": r"\b[A-Z]{2}\d{2}(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})\b",
     "card": r"\b(?:\d{4}[ -]?){3}\d{4}\b",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}\b",
-    "name": r"\b(?:%s) [^\W\d_a-zа-я][^\W\d_]+\b" % "|".join(_GENDER),
+    # Numbers of the United States, Brazil, Russia, France, Germany, Spain, Britain, Italy and China.
+    "national_id": r"\b(?:\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}|\d{3}-\d{3}-\d{3} \d{2}|[12] ?\d{2} ?(?:0[1-9]|1[0-2]) ?\d[\dAB] ?\d{3} ?\d{3}(?: ?\d{2})?|\d{2} \d{3} \d{3} \d{3}"
+    r"|(?:\d{8}|[XYZ]\d{7})-?[A-HJ-NP-TV-Z]|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|[A-Z]{6}\d{2}[A-Z]\d{2}[A-Z]\d{3}[A-Z]|\d{6}(?:19|20)\d{2}(?:0[1-9]|1[0-2])\d{5}[\dX])\b",
+    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}\b"
+    r"|(?<![\w.])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}\b"
+    r"|(?<![\w.,:/-])\(?0\d{1,5}\)?(?:[ /.-]{1,3}\d{2,4}){2,5}\b|(?<![\w.,:/-])\(?0\d{2,4}\)?[ /-]{1,3}\d{5,9}\b|(?<![\w.,:/-])0\d{9,10}\b|(?<![\w.,:/-])[6-9]\d{2}(?: \d{2}){3}\b",
 }
-#: One search finds all of them; a text without digits, "@" or "=" can only hold names.
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: All of them have one of these characters (K for access keys without digits); the search keeps to the words around.
+_SIGN = re.compile(r"[\d@=K]")
+_GROUPS = re.compile(r"\S*+(?:\s(?:[^\s\d@=]*+[\d@=]|[A-Z]{1,4}\b)\S*+)*+")
 _SETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def name_words(text: str) -> set[str]:
+    """The words of all personal names that the text shows by their form and context."""
+    found: set[str] = set()
+    plain: set[str] | None = None
+    common = lambda word: word.lower() in _NO_NAMES
+    for m in _RUNS.finditer(text):
+        start = m.start()
+        before = text[max(0, start - 12) : start].split(" ")
+        last = before[-2] if len(before) > 1 and not before[-1] else ""
+        titled = last.rstrip(".").lower() in _TITLES
+        if not titled and " " not in m[0]:
+            continue
+        words = _WORDS.findall(m[0])
+        while words and words[0].lower() in _TITLES:
+            titled, words = True, words[1:]
+        if titled:
+            found.update(itertools.takewhile(lambda w: not common(w), words))
+            continue
+        given = next((i for i, word in enumerate(words[:-1]) if word in _GENDER and not common(words[i + 1])), None)
+        if given is not None:
+            found.update([words[given], *itertools.takewhile(lambda w: not common(w), words[given + 1 :])])
+            continue
+        own = list(itertools.dropwhile(common, words))
+        if not 2 <= len(own) <= 4 or len(set(own)) < len(own) or own[0].endswith(_ENDINGS) or any(map(common, own)):
+            continue
+        if len(own) == len(words) and last in _DETERMINERS:
+            continue
+        plain = set(text.split()) if plain is None else plain
+        if own[0].lower() not in plain:
+            found.update(own)
+    return found
+
+
+def _places(text: str) -> Iterator[tuple[int, int]]:
+    """The stretches of whole words that can hold entities other than names."""
+    end = 0
+    while sign := _SIGN.search(text, end):
+        # One word more to the left, for groups of letters that begin a number.
+        start = text.rfind(" ", end, max(text.rfind(" ", end, sign.start()), end)) + 1 or end
+        end = _GROUPS.match(text, sign.start()).end()
+        yield start, end
+
+
 class Surrogates:
-    """Keyed replacements; ``respelled`` holds the spelling number of surnames that collided."""
+    """Keyed replacements."""
 
-    def __init__(self, key: bytes, respelled: dict[str, int] | None = None):
-        self.key, self.respelled = key, respelled or {}
+    def __init__(self, key: bytes):
+        self.key = key
 
     def _hash(self, *parts: object) -> int:
         return int.from_bytes(hashlib.blake2b(repr(parts).encode(), key=self.key, digest_size=16).digest())
@@ -83,10 +193,17 @@ class Surrogates:
             out.append(letters[at])
         return "".join(reversed(out))
 
-    def surname(self, name: str) -> str:
-        script = "cyrillic" if "Ѐ" <= name[0] <= "ӿ" else "latin"
-        number = self._hash("surname", name, self.respelled.get(name, 0))
-        return "".join(SYLLABLES[script][number >> 4 * i & 15] for i in range(7)).capitalize()
+    def name_word(self, word: str) -> str:
+        """Another word for one of a name's words, the same wherever it stands."""
+        if word in _GENDER:
+            # The next name in a keyed order, so that none stays as it is.
+            names = sorted(GIVEN_NAMES[_GENDER[word]], key=lambda name: self._hash("given", name))
+            return names[(names.index(word) + 1) % len(names)]
+        sets = tuple({_LETTERS[c]: None for c in word if c in _LETTERS})
+        other = self.reshaped(word, "name", sets)
+        while other in _GENDER:
+            other = self.reshaped(other, "name", sets)
+        return other
 
     def replace(self, kind: str, text: str) -> str:
         if kind == "email":
@@ -105,17 +222,48 @@ class Surrogates:
                 text = self.reshaped(text, kind)
             return text
         if kind == "phone":
-            country = re.match(r"\+\d+", text)[0]
+            country = re.match(r"\+\d+|\(?0+|1(?=[ .-])|", text)[0]
             return country + self.reshaped(text[len(country) :], country)
-        if kind == "name":
-            given, surname = text.split(" ")
-            names = GIVEN_NAMES[_GENDER[given]]
-            return f"{names[self.permuted(names.index(given), len(names), 'given')]} {self.surname(surname)}"
+        if kind == "ipv6":
+            try:
+                return str(IPv6Address(self.permuted(int(IPv6Address(text)), 1 << 128, kind)))
+            except AddressValueError:
+                return text
+        if kind == "iban":
+            if iban_rest(text) == 1:
+                body = self.reshaped(text[4:], text[:2])
+                return f"{text[:2]}{98 - iban_rest(text[:2] + '00' + body):02}{body}"
+            other = self.reshaped(text[2:], text[:2] + "?")
+            while iban_rest(text[:2] + other) == 1:
+                other = self.reshaped(other, text[:2] + "?")
+            return text[:2] + other
         return self.reshaped(text, kind)
 
     def cleaned(self, text: str) -> tuple[str, int]:
         """The text with all entities replaced, and their number."""
-        return _ANY.subn(lambda m: self.replace(m.lastgroup, m[0]), text)
+        parts, end, count = [], 0, 0
+        names = name_words(text)
+        for start, stop in _places(text):
+            part, n = _ANY.subn(lambda m: self.replace(m.lastgroup, m[0]), text[start:stop])
+            parts += text[end:start], part
+            end, count = stop, count + n
+        text = "".join([*parts, text[end:]])
+        if not names:
+            return text, count
+
+        def renamed(m: re.Match) -> str:
+            nonlocal count
+            new = _WORDS.sub(lambda word: self.name_word(word[0]) if word[0] in names else word[0], m[0])
+            count += any(word in names for word in _WORDS.findall(m[0]))
+            return new
+
+        return _RUNS.sub(renamed, text), count
+
+
+def iban_rest(iban: str) -> int:
+    """The rest that a bank account number's check digits leave; 1 if they are right."""
+    plain = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
 
 
 def luhn(card: str) -> bool:
@@ -124,33 +272,18 @@ def luhn(card: str) -> bool:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
 
 
-def _respelled(docs: DataFrame, key: bytes) -> dict[str, int]:
-    """Spelling numbers for the surnames whose surrogates collide, found over all texts."""
-    found = F.regexp_extract_all("text", F.lit(PATTERNS["name"].replace(r"[^\W\d_a-zа-я][^\W\d_]+", r"(\p{Lu}\p{L}+)")), F.lit(1))
-    names = keep(docs.select(F.explode(found).alias("name")).distinct())
-    tries: dict[str, int] = {}
-    while True:
-        spell = F.udf(Surrogates(key, tries).surname)
-        groups = names.select("name", spell("name").alias("surrogate")).groupBy("surrogate").agg(F.sort_array(F.collect_list("name")).alias("names"))
-        # Seven syllables make a quarter of a billion names, so few of a corpus collide.
-        again = [name for row in groups.where("size(names) > 1").select("names").collect() for name in row[0][1:]]
-        if not again:
-            return tries
-        tries.update({name: tries.get(name, 0) + 1 for name in again})
-
-
 def replace_entities(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Whole texts with their entities replaced: the id, the text and ``n_replaced``.
 
     One row per input row. Null texts stay null with 0 replacements. The same key
-    gives the same surrogates in every run over the same texts.
+    gives the same surrogates in every run.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    surrogates = docs.sparkSession.sparkContext.broadcast(Surrogates(key, _respelled(rows, key)))
+    surrogates = Surrogates(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            done = [(None, 0) if text is None else surrogates.value.cleaned(text) for text in batch.column(1).to_pylist()]
+            done = [(None, 0) if text is None else surrogates.cleaned(text) for text in batch.column(1).to_pylist()]
             texts, counts = zip(*done)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=["id", "text", "n_replaced"])
 

@@ -143,6 +143,34 @@ def test_surrogates_keep_distinctness_and_references(spark):
     assert sorted(map(tuple, got)) == [(1, out, 5), (2, None, 0), (3, "", 0)]
 
 
+def test_surrogates_find_names_by_form_and_context():
+    """Invented people: names in no list, after titles, and surnames alone later on."""
+    from candela.llm.surrogates import Surrogates
+
+    text = "Yesterday Emily Clark met Dr. Nguyen in New York. Clark told Maria Rossi of the General Public License; Rossi and Nguyen left."
+    out, n = Surrogates(b"k").cleaned(text)
+    assert n == 6 and not re.search("Emily|Clark|Nguyen|Maria|Rossi", out)
+    first, last, doctor, later, _, surname, again, doctor_again = re.fullmatch(
+        r"Yesterday (\w+) (\w+) met Dr\. (\w+) in New York\. (\w+) told (\w+) (\w+) of the General Public License; (\w+) and (\w+) left\.", out
+    ).groups()
+    assert (later, again, doctor_again) == (last, surname, doctor) and len({first, last, doctor, surname}) == 4
+
+
+def test_surrogates_cover_local_phones_accounts_ids_and_ipv6():
+    """Invented numbers; the account numbers are documentation examples."""
+    from candela.llm.surrogates import Surrogates, iban_rest
+
+    clean = Surrogates(b"k").cleaned
+    for text in ("(743) 555-3824", "743-555-3824", "01 23 45 67 89", "030 12345678", "123-45-6789", "12345678Z", "QQ 12 34 56 C", "2001:db8::ff00:42:8329"):
+        out, n = clean(f"see {text}, please")
+        assert n == 1 and text not in out, text
+    for text in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"):
+        out, n = clean(text)
+        assert n == 1 and out != text and out[:2] == text[:2] and iban_rest(out) == 1
+    assert clean("2001:db8::1")[0] == clean("2001:0db8:0:0:0:0:0:1")[0]
+    assert clean("at 2020-01-02 10:22:33 std::vector")[1] == 0
+
+
 def test_models_separate_held_out_texts(spark):
     """Invented texts: mild insults mark toxic ones, symbols mark poor ones."""
     from candela.llm import quality_model, toxicity
