@@ -41,7 +41,7 @@ from candela.operators.sequence import (
 )
 from candela.session import materialize
 from candela.sources.bars import POS, with_position
-from candela.specs import CUSTOM, DEFAULT_SPECS, KINDS, IndicatorSpec, parameter_faults
+from candela.specs import CUSTOM, DEFAULT_SPECS, KINDS, IndicatorSpec, custom_lookback, parameter_faults
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +96,10 @@ def plan_specs(df: DataFrame, specs) -> tuple[list[_Step], dict[str, str]]:
                     step.inputs[role] = latest[c]
                     step.integral_inputs[role] = integral[c]
                 step.level = 1 + max(level[c] for c in bound)
+                try:
+                    _lookback(step)
+                except Exception as e:
+                    step.ok, step.reason = False, f"lookback failed: {e}"
                 unknown = [m for m in s.methods if m not in kind["methods"]]
                 if unknown:
                     log.warning("indicator %s: unknown method(s) %s give NULL", s.indicator, unknown)
@@ -193,8 +197,7 @@ def _lookback(st: _Step) -> int:
     if kind in ("rsi", "obv", "eom", "atr"):
         return 1
     if kind in CUSTOM:
-        # A spec may ask for longer windows than the registered lookback foresees.
-        return max(CUSTOM[kind][1], s.warmup, *(s.iparam(name) for name in KINDS[kind]["params"]))
+        return custom_lookback(s)
     return 0
 
 

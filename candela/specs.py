@@ -9,6 +9,8 @@ may overwrite a column that an earlier spec wrote.
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
@@ -62,7 +64,7 @@ KINDS: dict[str, dict] = {
 CUSTOM: dict[str, tuple] = {}
 
 
-def register_indicator(name: str, inputs: list[str], methods: list[str], builder, lookback: int, params: dict | None = None):
+def register_indicator(name: str, inputs: list[str], methods: list[str], builder, lookback: int | Callable[[dict[str, float]], int], params: dict | None = None):
     """Add an indicator kind computed from native window expressions.
 
     ``builder(ctx)`` returns ``{method: Column}``. ``ctx.col(role)`` is an input
@@ -70,11 +72,13 @@ def register_indicator(name: str, inputs: list[str], methods: list[str], builder
     current and ``n - 1`` previous bars of the series, ``ctx.window`` the
     ordered series window (for ``lag``), ``ctx.param(name)`` a parameter and
     ``ctx.bar`` the 1-based bar number. ``lookback`` is how many earlier bars
-    the expressions read. Specs of this kind get the warm-up mask and failure
+    the expressions read: a function of the parameters by name, or the number
+    for the default ``params``, which grows in proportion with a spec's longest
+    stretched integer parameter. Specs of this kind get the warm-up mask and failure
     isolation of the built-in ones and run inside the chunked layout.
     """
     KINDS[name] = {"inputs": list(inputs), "params": dict(params or {}), "methods": list(methods)}
-    CUSTOM[name] = (builder, int(lookback))
+    CUSTOM[name] = (builder, lookback if callable(lookback) else int(lookback))
 
 
 @dataclass(frozen=True)
@@ -189,6 +193,16 @@ def parameter_faults(s: IndicatorSpec) -> list[str]:
     return [p.name for p in s.params if p.name not in known or (p.name in lengths and not p.value >= 1)]
 
 
+def custom_lookback(s: IndicatorSpec) -> int:
+    """How many earlier bars a user-defined indicator reads with the spec's parameters."""
+    lookback, defaults = CUSTOM[s.indicator][1], KINDS[s.indicator]["params"]
+    values = {name: s.param(name) for name in defaults}
+    if callable(lookback):
+        return max(math.ceil(lookback(values)), 0)
+    stretch = max((values[name] / n for name, n in defaults.items() if isinstance(n, int) and n > 0), default=1.0)
+    return max(math.ceil(lookback * max(stretch, 1.0)), s.warmup, *map(math.ceil, values.values()))
+
+
 def load_spec_set(specs_df: DataFrame, spec_set: str) -> tuple[IndicatorSpec, ...]:
     """Read one named spec set from an ``indicator_specs`` table, in position order.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import model
@@ -94,6 +95,20 @@ def test_user_defined_window_indicator(spark, sf001):
     assert joined.where(F.col("mom_10").isNotNull()).count() > 0
 
 
+@pytest.mark.parametrize("lookback", [20, lambda p: 2 * p["window"]])
+def test_user_indicator_reading_two_windows_is_whole_across_chunks(spark, lookback):
+    from candela.specs import register_indicator
+
+    def double_lag(ctx):
+        return {"double_lag": F.lag(ctx.col("close"), 2 * int(ctx.param("window"))).over(ctx.window)}
+
+    register_indicator("double_lag", ["close"], ["double_lag"], double_lag, lookback=lookback, params={"window": 10})
+    bars = spark.range(700).select(F.lit("A").alias("Ticker"), F.col("id").alias("TradingDate"), F.col("id").cast("double").alias("Close"), F.col("id").alias("_pos"))
+    for chunk_rows in (170, 10_000):
+        out = enrich(bars, [spec("double_lag", ["Close"], ["back"], window=20)], chunk_rows=chunk_rows)
+        assert sorted((r.Close, r.back) for r in out.collect()) == [(float(i), i - 40.0 if i >= 40 else None) for i in range(700)]
+
+
 def test_swing_set_matches_model(spark, sf001):
     bars = read_bars(spark, os.path.join(sf001, "daily_bars.parquet"))
     specs = enrichment._spec_set(spark, sf001, "swing")
