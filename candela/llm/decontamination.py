@@ -9,6 +9,9 @@ as a bin's minimum but for one case in a million. These minima are looked up
 among the items' shingles, and what they find is confirmed by counting the
 item's shingles in the document's whole set.
 
+An item with fewer words than a shingle is one shingle of its own length, which is
+looked up among all of a document's shingles of that length.
+
 The items are read in blocks of bounded size, so each pass over the documents
 sends a bounded index to the tasks, however many items there are.
 """
@@ -50,31 +53,46 @@ def shingles_per_bin(shared: int) -> float:
     return low
 
 
+def _size_class(per_bin: float, values: np.ndarray, owners: np.ndarray) -> SizeClass:
+    order = np.argsort(values, kind="stable")
+    present = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    present[(values >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
+    return SizeClass(per_bin, values[order], owners[order], present)
+
+
 class ItemIndex:
     """The shingle sets of one block of benchmark items."""
 
     def __init__(self, item_ids: list, texts: list[str], k: int, percent: int):
-        values, at = shingles(*words(*text_bytes(pa.array(texts, pa.string()))), k)
+        hashes, starts = words(*text_bytes(pa.array(texts, pa.string())))
+        values, at = shingles(hashes, starts, k)
+        counts = np.diff(starts)
         self.item_ids, self.k, self.percent = item_ids, k, percent
         self.sets = [distinct(values[at[i] : at[i + 1]]) for i in range(len(texts))]
         by_size: dict[int, list[int]] = {}
         for i, own in enumerate(self.sets):
-            if len(own):
+            if counts[i] >= k:
                 by_size.setdefault(len(own).bit_length(), []).append(i)
         self.classes = []
         for bits, items in by_size.items():
             own = np.concatenate([self.sets[i] for i in items])
-            order = np.argsort(own, kind="stable")
             owners = np.repeat(items, [len(self.sets[i]) for i in items])
-            present = np.zeros(1 << _FILTER_BITS, dtype=bool)
-            present[(own >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-            self.classes.append(SizeClass(shingles_per_bin(math.ceil((1 << bits - 1) * percent / 100)), own[order], owners[order], present))
+            self.classes.append(_size_class(shingles_per_bin(math.ceil((1 << bits - 1) * percent / 100)), own, owners))
+        #: Items of fewer than k words, by their number of words.
+        self.short: dict[int, SizeClass] = {}
+        for n in np.unique(counts[(counts > 0) & (counts < k)]).tolist():
+            values, at = shingles(hashes, starts, n)
+            owners = np.flatnonzero(counts == n)
+            self.short[n] = _size_class(1.0, values[at[owners]], owners)
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(row, item, shared shingles) for every item contained in a row's text."""
-        values, at = shingles(*words(*text_bytes(column)), self.k)
+        hashes, starts = words(*text_bytes(column))
+        values, at = shingles(hashes, starts, self.k)
         if not len(values):
             return
+        for n, part in self.short.items():
+            yield from self._search_short(part, *shingles(hashes, starts, n))
         for a, b in zip(at[:-1], at[1:]):
             values[a:b].sort()
         rows = np.repeat(np.arange(len(column)), np.diff(at))
@@ -95,6 +113,16 @@ class ItemIndex:
             if 100 * shared >= self.percent * len(own):
                 yield row, item, shared
 
+    @staticmethod
+    def _search_short(part: SizeClass, values: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        places = np.flatnonzero(part.present[(values >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
+        first, last = (np.searchsorted(part.shingles, values[places], side) for side in ("left", "right"))
+        rows = np.searchsorted(at, places, "right") - 1
+        hits = np.stack([rows, first, last], axis=1)[last > first]
+        for row, a, b in np.unique(hits, axis=0).tolist():
+            for owner in part.owners[a:b].tolist():
+                yield row, owner, 1
+
 
 def _blocks(items: DataFrame, id_column: str, text_column: str, k: int, percent: int) -> Iterator[ItemIndex]:
     items = keep(items.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null"))
@@ -120,8 +148,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
 
     An item is contained if at least ``percent`` of its distinct word shingles
     occur anywhere in the document. Returns doc_id, item_id, ``shared`` and
-    ``item_shingles``. An item shorter than a shingle matches only a document
-    with just its words; null and wordless texts match nothing. Rows that repeat
+    ``item_shingles``. An item shorter than a shingle is contained where its
+    words stand in a row; null and wordless texts match nothing. Rows that repeat
     are searched each for itself, and null ids are returned as they are.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))

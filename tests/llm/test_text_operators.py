@@ -70,6 +70,18 @@ def test_contained_items_match_all_pairs(spark, docs, rows):
     assert {r[0] for r in drop_contaminated(docs, table).collect()} == {r[0] for r in rows} - {i for i, _ in want}
 
 
+def test_short_benchmark_items_are_found_inside_long_documents(spark):
+    from candela.llm.decontamination import benchmark_matches, drop_contaminated
+
+    filler = " ".join(f"w{i}" for i in range(3000))
+    texts = [f"{filler} red Green blue sky {filler} lone", "red green blue", "green red blue sky", "", None, f"{filler} red green", "lone lone"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "red green blue sky"), (2, "Red green"), (3, "lone"), (4, "sky blue"), (5, " ")], "item_id bigint, text string")
+    got = sorted(map(tuple, benchmark_matches(docs, items).collect()))
+    assert got == [(0, 1, 1, 1), (0, 2, 1, 1), (0, 3, 1, 1), (1, 2, 1, 1), (5, 2, 1, 1), (6, 3, 1, 1)]
+    assert sorted(r[0] for r in drop_contaminated(docs, items).collect()) == [2, 3, 4]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     from candela.llm.mixing import mix_sources, sampled_copies
     from pyspark.sql import functions as F
