@@ -2,8 +2,8 @@
 
 Fixed rules reject texts that are too short or repeat themselves. For the other
 measures no fixed cutoff suits all languages and sources, so each group's limits
-follow from its own quantiles. Those come from mergeable sketches, which also
-merge into one per language for sources with few documents.
+follow from its own quantiles, blended with its language's by a weight that rises
+smoothly with the group's size. They come from mergeable sketches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from candela.llm.work import if_small, keep
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5
-LEAST_ROWS = 200
+#: Rows at which a group's own quantiles weigh as much as those of the larger group around it.
+EVEN_ROWS = 200
 SKETCH_K = 4096
 #: Measures with the least spread that counts as such.
 ADAPTIVE = {"symbols_per_word": 0.05, "marks_per_word": 0.05, "chars_per_word": 0.25}
@@ -73,9 +74,9 @@ def measures(text: Column) -> Column:
 def group_limits(measured: DataFrame) -> DataFrame:
     """The range of each adaptive measure by (lang, source).
 
-    A range reaches SPREADS quartile distances beyond the quartiles. Groups with
-    fewer than LEAST_ROWS rows take their language's merged sketches, and
-    languages with too few take those of all rows.
+    A range reaches SPREADS quartile distances beyond the quartiles. Of n rows, a
+    group's own quartiles weigh n / (n + EVEN_ROWS) and its language's the rest;
+    a language's are blended with those of all rows in the same way.
     """
     sketches = [F.kll_sketch_agg_double(c, F.lit(SKETCH_K)).alias(c) for c in ADAPTIVE]
     merged = [F.kll_merge_agg_double(c).alias(c) for c in ADAPTIVE]
@@ -86,11 +87,15 @@ def group_limits(measured: DataFrame) -> DataFrame:
     languages = packed(languages, "of_lang").select(F.col("lang").alias("l"), F.col("rows").alias("lang_rows"), "of_lang")
     found = groups.select("lang", "source", "rows", F.struct(*ADAPTIVE).alias("own")).join(languages, F.col("lang").eqNullSafe(F.col("l")))
     found = found.crossJoin(F.broadcast(packed(everything, "of_all")))
-    sketch = F.when(F.col("rows") >= LEAST_ROWS, F.col("own")).when(F.col("lang_rows") >= LEAST_ROWS, F.col("of_lang")).otherwise(F.col("of_all"))
-    found = found.select("lang", "source", sketch.alias("sketch"))
+    own, of_lang = (F.col(rows) / (F.col(rows) + EVEN_ROWS) for rows in ("rows", "lang_rows"))
+
+    def quantile(name: str, rank: float) -> Column:
+        of = lambda group: F.kll_sketch_get_quantile_double(F.col(group)[name], F.lit(rank))
+        return own * of("own") + (1 - own) * (of_lang * of("of_lang") + (1 - of_lang) * of("of_all"))
+
     limits = []
     for name, least in ADAPTIVE.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col("sketch")[name], F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (quantile(name, rank) for rank in (0.25, 0.75))
         reach = SPREADS * F.greatest(high - low, F.lit(least))
         limits += [(low - reach).alias(f"{name}_from"), (high + reach).alias(f"{name}_to")]
     return found.select("lang", "source", *limits)

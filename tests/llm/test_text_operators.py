@@ -197,6 +197,16 @@ def test_models_separate_held_out_texts(spark):
     assert sum(r.predicted == (r.doc_id % 3 != 0) for r in scored) >= 0.97 * len(scored)
 
 
+def test_quality_limits_change_smoothly_with_a_source_s_size(spark):
+    from candela.llm.quality_rules import ADAPTIVE, group_limits
+
+    sizes = [("x", "small", 199, 4.0), ("x", "large", 2000, 8.0), ("y", "small", 200, 4.0), ("y", "large", 2000, 8.0)]
+    rows = [(lang, source, *[middle + i % 10 / 10] * 3) for lang, source, n, middle in sizes for i in range(n)]
+    limits = {r[:2]: r[2:] for r in map(tuple, group_limits(spark.createDataFrame(rows, ["lang", "source", *ADAPTIVE])).collect())}
+    assert limits["x", "small"] == pytest.approx(limits["y", "small"], abs=0.05)
+    assert limits["x", "small"][0] < limits["x", "large"][0]
+
+
 def test_chat_escaping_is_reversible(spark):
     from candela.llm.chat import CONTROL_STRINGS, escape, unescape
     from pyspark.sql import functions as F
