@@ -14,6 +14,7 @@ reader knows how many ids come before each.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
@@ -78,12 +79,18 @@ class _ByteLetters(dict):
 
 
 class PieceEncoder:
-    """Encodes whole texts with a byte-level tokenizer and remembers the ids of their pieces."""
+    """Encodes whole texts with a byte-level tokenizer and remembers the ids of their pieces.
 
-    def __init__(self, tokenizer_json: str):
+    The ids are those of the tokenizer's own call without added tokens. With
+    ``special_as_text``, the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = [] if special_as_text else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(added)) if added else None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.model, self.letters = self.tokenizer.model, _ByteLetters()
@@ -100,6 +107,8 @@ class PieceEncoder:
         """The text's ids as little-endian bytes."""
         if not text:
             return b""
+        if self.special and self.special.search(text):
+            return self.text_ids(text)
         first, *rest = text.split(" ")
         try:
             return self.start[first] + b"".join(map(self.inner.__getitem__, rest))
