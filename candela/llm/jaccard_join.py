@@ -137,9 +137,10 @@ def _split(rows: DataFrame, hot: DataFrame, part: Column) -> DataFrame:
 def _linked(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) for all sets that are linked with a smaller one."""
     home, visits = _visits(sets, percent)
-    spread = sets.select("node", (1 - F.col("shared") / F.col("n")).alias("apart")).distinct()
-    members = home.join(spread, "node").withColumn("component", F.col("node"))
-    visits = visits.withColumn("component", F.col("node"))
+    # Similar sets have more than ``percent`` of their sizes' mean in common, which both must share with someone.
+    shared = keep(sets.select("node", "shared", (1 - F.col("shared") / F.col("n")).alias("apart")).distinct())
+    members = home.join(shared, "node").withColumn("component", F.col("node"))
+    visits = keep(visits.join(shared.drop("apart"), "node").withColumn("component", F.col("node")))
     labels = sets.select("node", F.col("node").alias("component")).limit(0)
     compared_at_once = 1
     while True:
@@ -153,14 +154,14 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
         members = keep(members.join(open_, "group", "left_semi"))
         # The members that share most of their shingles stand nearest to the others.
         lot = F.pmod(F.xxhash64("node"), F.lit(compared_at_once)).alias("lot")
-        central = F.min(F.struct("apart", "node", "n", "component")).alias("p")
-        pivots = keep(members.groupBy("group", lot).agg(central).select("group", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"), F.col("p.component").alias("other")))
+        central = F.min(F.struct("apart", "node", "n", "shared", "component")).alias("p")
+        pivots = keep(members.groupBy("group", lot).agg(central).select("group", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"), F.col("p.shared").alias("other_shared"), F.col("p.component").alias("other")))
         # At most HOT_SHARE groups hold more than that part of all rows.
         hot = open_.where(F.col("rows") * HOT_SHARE > total).where(f"rows > {PARTS}").select("group", F.lit(True).alias("hot"))
         visiting = _split(visits, hot, F.array(F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")))
         visited = _split(pivots, hot, F.array(*[F.lit(i) for i in range(PARTS)]))
-        near = "component != other and 100 * n >= {0} * m and 100 * m >= {0} * n".format(percent)
-        pairs = visiting.join(visited, ["group", "part"]).where(near)
+        possible = (100 + percent) * F.least("shared", "other_shared") >= percent * (F.col("n") + F.col("m"))
+        pairs = visiting.join(visited, ["group", "part"]).where((F.col("component") != F.col("other")) & possible)
         pairs = keep(pairs.select("node", "pivot", F.least("component", "other").alias("a"), F.greatest("component", "other").alias("b")).distinct())
         x = sets.select("node", "n", "shingles")
         y = sets.select(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("shingles").alias("others"))
