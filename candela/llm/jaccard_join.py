@@ -111,22 +111,46 @@ def _candidates(docs: DataFrame, nodes: DataFrame, k: int, percent: int) -> Data
     return keep(shared.where(100 * F.col("shared") >= percent * F.col("n")))
 
 
-def _visits(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Which group each set belongs to, and which groups it has to be compared with.
+def _rare(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rarest shingles of each set, and the group that it belongs to.
 
-    A set's group is named by the first shingle that it shares with another
-    set; similar sets mostly have the same one.
+    A set must share one of its ``n - t + 1`` rarest shingles with any set that
+    shares ``t`` with it, and ``t`` grows with the other set's size; ``reach`` is
+    the largest size for which a shingle is among them. Shingles that no other
+    set has are the rarest and are left out.
+
+    A group is named by a shingle that is about as common as most of a set's
+    shingles are. So copies of one text, however many, fall into a few groups,
+    and texts that merely share a common passage stay apart.
+    """
+    held = sets.select("node", "n", F.explode("shingles").alias("shingle")).distinct()
+    common = keep(held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"))
+    own = held.join(if_small(common), "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("own"))
+    own = keep(own)
+    typical = F.floor(F.log2(F.element_at("own", F.floor(F.size("own") / 2).cast("int") + 1)["sets"]))
+    home = own.withColumn("typical", typical).select("node", F.array_min(F.transform(F.filter("own", lambda s: F.floor(F.log2(s["sets"])) == F.col("typical")), lambda s: s["shingle"])).alias("group"))
+    before = F.col("n") - F.size("own") + F.col("at")
+    rare = own.select("node", "n", "own", F.posexplode(F.slice("own", F.lit(1), _first_ones(F.col("n"), percent).cast("int"))).alias("at", "s"))
+    reach = F.floor((100 * F.col("n") - (100 + percent) * before) / percent + 1e-6)
+    rare = rare.select("node", "n", F.col("s.shingle").alias("shingle"), reach.alias("reach"))
+    return rare.where(100 * F.col("reach") >= percent * F.col("n")), keep(home)
+
+
+def _visits(rare: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The components that each set has to be compared with: smaller ones that hold one of its rarest shingles.
+
+    The matrix tells which shingles occur in which component, and for sets of
+    which sizes that counts.
     """
-    firsts = sets.select("node", "n", F.explode(F.slice("shingles", F.lit(1), _first_ones(F.col("n"), percent).cast("int"))).alias("shingle")).distinct()
-    common = firsts.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("shingle")
-    firsts = keep(firsts.join(if_small(keep(common)), "shingle"))
-    home = keep(firsts.groupBy("node", "n").agg(F.min("shingle").alias("group")))
-    # The matrix: which shingles occur in which groups. One that a single group has leads to no other.
-    matrix = keep(firsts.join(home.select("node", "group"), "node").select("shingle", "group").distinct())
+    sizes = keep(labelled.groupBy("component").agg(F.count("*").alias("members")))
+    held = keep(rare.join(labelled.select("node", "component").join(if_small(sizes), "component"), "node"))
+    matrix = held.groupBy("shingle", F.col("component").alias("group"), F.col("members").alias("others"))
+    matrix = keep(matrix.agg(F.min("n").alias("least"), F.max("reach").alias("most")))
+    # A shingle that one component alone has leads to no other.
     several = matrix.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("shingle")
-    matrix = matrix.join(if_small(keep(several)), "shingle")
-    found = firsts.join(matrix, "shingle").groupBy("node", "n", "group").agg(F.count("*").alias("common")).where(F.col("common") >= _some(F.col("n")))
-    return home, found.select("node", "n", "group").unionByName(home).distinct()
+    found = held.join(matrix.join(if_small(keep(several)), "shingle"), "shingle")
+    smaller = F.struct("others", "group") < F.struct("members", "component")
+    return found.where(smaller & F.expr("least <= reach and n <= most")).select("node", "group").distinct()
 
 
 def _split(rows: DataFrame, hot: DataFrame, part: Column) -> DataFrame:
@@ -135,17 +159,28 @@ def _split(rows: DataFrame, hot: DataFrame, part: Column) -> DataFrame:
 
 
 def _linked(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) for all sets that are linked with a smaller one."""
-    home, visits = _visits(sets, percent)
-    # Similar sets have more than ``percent`` of their sizes' mean in common, which both must share with someone.
-    shared = keep(sets.select("node", "shared", (1 - F.col("shared") / F.col("n")).alias("apart")).distinct())
-    members = home.join(shared, "node").withColumn("component", F.col("node"))
-    visits = keep(visits.join(shared.drop("apart"), "node").withColumn("component", F.col("node")))
-    labels = sets.select("node", F.col("node").alias("component")).limit(0)
+    """Sets with the component, named by its smallest member, that links put them in."""
+    rare, home = _rare(sets, percent)
+    facts = keep(sets.select("node", "n", "shared", (1 - F.col("shared") / F.col("n")).alias("apart")).distinct())
+    # Most links lie within groups. What these leave apart is then compared across components.
+    labels = _opened(home, home, facts, facts.select("node", F.col("node").alias("component")), sets, percent, 2)
+    found = labels.select("node", F.col("component").alias("group"))
+    return _opened(_visits(rare, labels), found, facts, labels, sets, percent)
+
+
+def _opened(visits: DataFrame, home: DataFrame, facts: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, rounds: int | None = None) -> DataFrame:
+    """Compare the visitors of groups with their members, and merge the components of similar ones.
+
+    Every visitor meets every member that is not in its component by then,
+    unless ``rounds`` ends this earlier.
+    """
+    labelled = facts.join(labels, "node")
+    visits, members = (keep(rows.join(labelled, "node")) for rows in (visits, home))
     compared_at_once = 1
-    while True:
+    while rounds != 0:
         # A group is done when it and its visitors are one component, or when all its members have been compared.
-        open_ = visits.groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("rows")).where("a != b").drop("a", "b")
+        both = visits.select("group", "component").unionByName(members.select("group", "component"))
+        open_ = both.groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("rows")).where("a != b").drop("a", "b")
         open_ = keep(open_.join(members.select("group").distinct(), "group", "left_semi"))
         total = open_.agg(F.sum("rows")).first()[0]
         if not total:
@@ -160,6 +195,7 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
         hot = open_.where(F.col("rows") * HOT_SHARE > total).where(f"rows > {PARTS}").select("group", F.lit(True).alias("hot"))
         visiting = _split(visits, hot, F.array(F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")))
         visited = _split(pivots, hot, F.array(*[F.lit(i) for i in range(PARTS)]))
+        # What two sets have in common, both share with someone.
         possible = (100 + percent) * F.least("shared", "other_shared") >= percent * (F.col("n") + F.col("m"))
         pairs = visiting.join(visited, ["group", "part"]).where((F.col("component") != F.col("other")) & possible)
         pairs = keep(pairs.select("node", "pivot", F.least("component", "other").alias("a"), F.greatest("component", "other").alias("b")).distinct())
@@ -171,10 +207,12 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
         if not merged.isEmpty():
             moved = if_small(merged.select(F.col("node").alias("component"), F.col("component").alias("now")))
             rename = lambda rows: rows.join(moved, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
-            labels = keep(rename(labels).select("node", "component").unionByName(merged))
+            labels = keep(rename(labels).select("node", "component"))
             visits, members = rename(visits), rename(members)
         members = members.join(pivots.select("group", F.col("pivot").alias("node")), ["group", "node"], "left_anti")
         compared_at_once *= 64
+        rounds = rounds and rounds - 1
+    return labels
 
 
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
