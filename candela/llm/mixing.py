@@ -4,7 +4,12 @@ Every source gets a target share of all words. Within a source the expected
 copies per document are summed up in a fixed order, a random offset is added,
 and a document is taken once for every whole number that its step crosses. The
 order runs from short to long documents, so that each length is represented in
-proportion and the words taken stay close to the target.
+proportion.
+
+Chance must not decide over documents that hold much of their source. The few
+that hold more than a 128th are settled one by one, longest first, and the rate
+of all others makes up for what rounding their copies adds or leaves out. So the
+words taken come as near to the target as whole documents allow.
 """
 
 from __future__ import annotations
@@ -13,8 +18,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from candela.llm.work import keep
+
 WORD = r"[^\x20\x09-\x0D]+"
 PARTS = 64
+MOST_LONG = 128
 
 
 def word_count(text: Column) -> Column:
@@ -45,6 +53,28 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
     return found.select("no_source", "source", "source_size", target.alias("target"), F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0)).alias("rate"))
 
 
+def _length_class(size: Column) -> Column:
+    return F.floor(F.log2(size + 1) * 16)
+
+
+def _settled(rows: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Per source: the copies of its longest documents, from the last place down, and the rate of the others."""
+    source = ["no_source", "source"]
+    long = rows.join(targets, source).where(F.col("length_class") > _length_class(F.col("source_size") / MOST_LONG))
+    # No more than MOST_LONG documents can be this long.
+    long = long.groupBy(*source).agg(F.sort_array(F.collect_list(F.struct("length_class", "part", "size", "id", "tie")), asc=False).alias("long"))
+    found = targets.join(long, source, "left").withColumn("long", F.coalesce("long", F.expr("array()")))
+    state = lambda target, size, copies: F.struct(target.cast("double").alias("target"), size.cast("double").alias("size"), copies.alias("copies"))
+    rate = lambda s: F.least(F.greatest(F.coalesce(F.try_divide(s["target"], s["size"]), F.lit(0.0)), F.lit(0.0)), F.lit(float(most)))
+
+    def settle(s: Column, doc: Column) -> Column:
+        copies = F.floor(rate(s) + 0.5)
+        return state(s["target"] - copies * doc["size"], s["size"] - doc["size"], F.array_append(s["copies"], copies))
+
+    end = F.aggregate("long", state(F.col("target"), F.col("source_size"), F.expr("cast(array() as array<bigint>)")), settle)
+    return found.withColumn("end", end).select(*source, "source_size", "target", F.col("end.copies").alias("long_copies"), rate(F.col("end")).alias("rate"))
+
+
 def sampled_copies(docs: DataFrame, size: Column, weights: Sequence[float], most: float = 3.0, seed: int = 0, id_column: str = "doc_id", source_column: str = "source", tie: Column | None = None) -> DataFrame:
     """How often the mix takes each document.
 
@@ -65,19 +95,22 @@ def sampled_copies(docs: DataFrame, size: Column, weights: Sequence[float], most
     )
     # Slices of similar length, cut into parts by a hash, spread a large source over many tasks.
     slice_ = ["no_source", "source", "length_class", "part"]
-    rows = rows.withColumn("length_class", F.floor(F.log2(F.col("size") + 1) * 16)).withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(PARTS)))
-    counts = rows.groupBy(*slice_).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-    targets = source_targets(counts.groupBy("no_source", "source").agg(F.sum("words").alias("source_size")), weights, most)
+    rows = rows.withColumn("length_class", _length_class(F.col("size"))).withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(PARTS)))
+    sized = keep(rows.drop("doc"))
+    counts = keep(sized.groupBy(*slice_).agg(F.count("*").alias("rows"), F.sum("size").alias("words")))
+    per_source = counts.groupBy("no_source", "source")
+    targets = _settled(sized, source_targets(per_source.agg(F.sum("words").alias("source_size")), weights, most), most)
     earlier = Window.partitionBy("no_source", "source").orderBy("length_class", "part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows", "words")
-    plan = counts.join(targets, ["no_source", "source"])
+    plan = counts.join(targets.join(per_source.agg(F.sum("rows").alias("rows")), ["no_source", "source"]), ["no_source", "source"])
 
     place = F.col("before") + F.row_number().over(Window.partitionBy(*slice_).orderBy("size", "id", "tie"))
     offset = (F.pmod(F.xxhash64("no_source", "source", F.lit(seed)), F.lit(1_000_000_007)) / 1_000_000_007).cast("decimal(17,15)")
     rate = F.col("rate").cast("decimal(17,15)")
     passed = lambda k: F.floor(k.cast("decimal(18,0)") * rate + offset)
     placed = rows.join(plan, slice_).withColumn("place", place)
-    copies = (passed(F.col("place")) - passed(F.col("place") - 1)).cast("bigint")
+    sampled = (passed(F.col("place")) - passed(F.col("place") - 1)).cast("bigint")
+    copies = F.coalesce(F.get("long_copies", (F.col("rows") - F.col("place")).cast("int")), sampled)
     return placed.select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
