@@ -123,9 +123,9 @@ def _rare(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     shingles are. So copies of one text, however many, fall into a few groups,
     and texts that merely share a common passage stay apart.
     """
-    held = sets.select("node", "n", F.explode("shingles").alias("shingle")).distinct()
+    held = sets.select("node", "n", F.explode("shingles").alias("shingle"))
     common = keep(held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"))
-    own = held.join(if_small(common), "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("own"))
+    own = held.join(if_small(common), "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("sets", "shingle"))).alias("own"))
     own = keep(own)
     typical = F.floor(F.log2(F.element_at("own", F.floor(F.size("own") / 2).cast("int") + 1)["sets"]))
     home = own.withColumn("typical", typical).select("node", F.array_min(F.transform(F.filter("own", lambda s: F.floor(F.log2(s["sets"])) == F.col("typical")), lambda s: s["shingle"])).alias("group"))
