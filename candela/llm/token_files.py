@@ -31,7 +31,7 @@ from candela.llm.files import publish, storage
 from candela.llm.work import new_folder, slices
 
 IDS_PER_FILE = 8_000_000
-KNOWN_PIECES = 700_000
+KNOWN_PIECES = 250_000
 _MAGIC = b"CANDTOK1"
 _HEAD = struct.Struct("<8sBQqQ")
 
@@ -46,28 +46,36 @@ class _Pieces(dict):
     ``lead`` is the blank before each piece. A byte-level tokenizer takes a lone
     blank together with what follows, a lone line break by itself, and a run of
     letters as one word; so the ids of such pieces don't depend on the rest.
+
+    At KNOWN_PIECES the table starts anew, and takes over from the last one what
+    is met again. So it keeps common pieces in some 100 MB at most.
     """
 
     def __init__(self, encoder: PieceEncoder, lead: str):
-        self.encoder, self.lead = encoder, lead
+        self.encoder, self.lead, self.older = encoder, lead, {}
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encoded(piece)
+        if len(self) >= KNOWN_PIECES:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+    def encoded(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _SpacedOut
         start = self.encoder.start
         if piece.isalpha():
-            ids = self.encoder.word_ids(self.lead + piece)
+            return self.encoder.word_ids(self.lead + piece)
         elif piece[-1] in ".,;:!?" and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + (start[piece[-1]] if len(piece) > 1 else b"")
+            return self[piece[:-1]] + (start[piece[-1]] if len(piece) > 1 else b"")
         elif "\n" in piece and "\n\n" not in piece and len(piece.split()) == piece.count("\n") + 1:
             first, *rest = piece.split("\n")
             return self[first] + b"".join(self.encoder.line_break + start[part] for part in rest)
-        else:
-            ids = self.encoder.text_ids(self.lead + piece)
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        self[piece] = ids
-        return ids
+        return self.encoder.text_ids(self.lead + piece)
 
 
 class _ByteLetters(dict):

@@ -46,7 +46,11 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column ``text`` has about SLICE_BYTES bytes in each, or one row."""
+    """Cut batches so that column ``text`` has about SLICE_BYTES bytes in each, or one row.
+
+    After the last one, memory that Arrow holds on to goes back to the system;
+    a Python worker lives on after its task.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -58,3 +62,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBa
                 start, total = i, 0
             total += size
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
