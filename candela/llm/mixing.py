@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from candela.llm.work import keep
+from candela.llm.work import if_small, keep
 
 WORD = r"[^\x20\x09-\x0D]+"
 PARTS = 64
@@ -57,11 +57,13 @@ def _length_class(size: Column) -> Column:
     return F.floor(F.log2(size + 1) * 16)
 
 
-def _settled(rows: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+def _settled(rows: DataFrame, slices: DataFrame, targets: DataFrame, most: float) -> DataFrame:
     """Per source: the copies of its longest documents, from the last place down, and the rate of the others."""
     source = ["no_source", "source"]
-    long = rows.join(targets, source).where(F.col("length_class") > _length_class(F.col("source_size") / MOST_LONG))
-    # No more than MOST_LONG documents can be this long.
+    long = slices.join(targets, source).where(F.col("length_class") > _length_class(F.col("source_size") / MOST_LONG))
+    # No more than MOST_LONG documents can be this long, so few rows are left to group by source.
+    key = [*source, "length_class", "part"]
+    long = rows.join(if_small(keep(long.select(*key))), key)
     long = long.groupBy(*source).agg(F.sort_array(F.collect_list(F.struct("length_class", "part", "size", "id", "tie")), asc=False).alias("long"))
     found = targets.join(long, source, "left").withColumn("long", F.coalesce("long", F.expr("array()")))
     state = lambda target, size, copies: F.struct(target.cast("double").alias("target"), size.cast("double").alias("size"), copies.alias("copies"))
@@ -99,7 +101,7 @@ def sampled_copies(docs: DataFrame, size: Column, weights: Sequence[float], most
     sized = keep(rows.drop("doc"))
     counts = keep(sized.groupBy(*slice_).agg(F.count("*").alias("rows"), F.sum("size").alias("words")))
     per_source = counts.groupBy("no_source", "source")
-    targets = _settled(sized, source_targets(per_source.agg(F.sum("words").alias("source_size")), weights, most), most)
+    targets = _settled(sized, counts, source_targets(per_source.agg(F.sum("words").alias("source_size")), weights, most), most)
     earlier = Window.partitionBy("no_source", "source").orderBy("length_class", "part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows", "words")
     plan = counts.join(targets.join(per_source.agg(F.sum("rows").alias("rows")), ["no_source", "source"]), ["no_source", "source"])
