@@ -75,6 +75,49 @@ class AdaptiveAverage:
         return out
 
 
+class ParabolicSar:
+    """Parabolic stop and reverse: a stop that closes in on the price and changes sides when it is crossed.
+
+    Takes high, low and close; gives the stop, or with ``side`` 1 while it lies
+    below the price and -1 above. Bars with a missing value are left out.
+    """
+
+    def __init__(self, side: bool = False, step: float = 0.02, most: float = 0.2):
+        self.side, self.step, self.most = side, step, most
+        self.seen, self.up, self.speed = 0, True, step
+        self.stop = self.extreme = 0.0
+        self.before: tuple = ((0.0, 0.0), (0.0, 0.0))
+
+    def __call__(self, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarray:
+        out = np.full(len(high), np.nan)
+        for i in np.flatnonzero(~(np.isnan(high) | np.isnan(low) | np.isnan(close))).tolist():
+            self.advance(float(high[i]), float(low[i]), float(close[i]))
+            out[i] = (1.0 if self.up else -1.0) if self.side else self.stop
+        return out
+
+    def advance(self, high: float, low: float, close: float) -> None:
+        self.seen += 1
+        if self.seen <= 2:
+            self.stop = close
+            self.extreme = high if self.seen == 1 else self.extreme
+        else:
+            # Seen from the side of the trend, a falling market is a rising one with its signs changed.
+            sign = 1.0 if self.up else -1.0
+            ahead, behind = (high, low) if self.up else (low, high)
+            self.stop += self.speed * (self.extreme - self.stop)
+            if sign * behind < sign * self.stop:
+                self.up, self.stop, self.extreme, self.speed = not self.up, self.extreme, behind, self.step
+            else:
+                if sign * ahead > sign * self.extreme:
+                    self.extreme, self.speed = ahead, min(self.speed + self.step, self.most)
+                for bar in self.before:
+                    limit = bar[1] if self.up else bar[0]
+                    if sign * limit < sign * self.stop:
+                        self.stop = limit
+                        break
+        self.before = (self.before[1], (high, low))
+
+
 def _runs(keys: pa.Array) -> list[int]:
     """Where each run of equal keys starts, and the end."""
     changes = pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
