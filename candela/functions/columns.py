@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -41,3 +44,19 @@ def safe_div(num: Column, den: Column) -> Column:
 
 def null_double() -> Column:
     return F.lit(None).cast("double")
+
+
+@contextmanager
+def faults_as_null(spark: SparkSession) -> Iterator[None]:
+    """Expressions added to a DataFrame in here give NULL on rows where they fail.
+
+    An expression keeps the error mode of the moment at which it is added. So a
+    division by zero on one series doesn't end a job that computes thousands,
+    and the rest of the session keeps its own mode.
+    """
+    mode = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", mode)

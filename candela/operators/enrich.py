@@ -6,7 +6,10 @@ the whole table without a key) is ordered by time and then file position.
 
 Specs are applied in order. Inputs bind by position to bar columns or to
 earlier outputs; a spec whose indicator is unknown, whose input column is
-absent or not numeric, or whose parameters are faulty yields NULL outputs and a warning, and every other spec still runs.
+absent or not numeric, or whose parameters are faulty yields NULL outputs and a
+warning, and every other spec still runs. Where an indicator's arithmetic fails on
+some bars, it is NULL there; a running total that overflows is NULL from then on
+in its series. All other values stay.
 A later spec writing an existing column replaces it in place.
 
 Execution, per dependency level of the specs:
@@ -26,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import NumericType
 
-from candela.functions.columns import as_number, is_integral, null_double, safe_div
+from candela.functions.columns import as_number, faults_as_null, is_integral, null_double, safe_div
 from candela.functions.recurrence import EmaJob, run_ema_stage
 from candela.operators.sequence import (
     BAR,
@@ -234,6 +237,7 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
     w1: dict[str, Column] = {}
     mid: dict[str, Column] = {}
     w2: dict[str, Column] = {}
+    own: dict[str, Column] = {}  # user-defined indicators
     after: dict[str, Column] = {}
     running: dict[str, Column] = {}
     jobs1: list[EmaJob] = []
@@ -278,7 +282,7 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             C = st.col("close")
             v_integral = st.integral_inputs["volume"]
             V = F.col(st.raw["volume"]) if v_integral else st.col("volume")
-            w1[tmp + "s"] = F.when(C < F.lag(C, 1).over(w), -V).otherwise(V)
+            w1[tmp + "s"] = F.when(C < F.lag(C, 1).over(w), F.try_subtract(F.lit(0), V)).otherwise(V)
             running[tmp + "run"] = F.col(tmp + "s")
             final += [(out.get("on_balance_volume"), F.when(V.isNotNull(), F.col(tmp + "run")))]
         elif kind in ("cmf", "adi"):
@@ -376,11 +380,14 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
                 log.warning("indicator %s (%s) failed: %s; its outputs are NULL", st.spec.indicator, ",".join(st.spec.codes), e)
                 built = {method: null_double() for method in KINDS[st.spec.indicator]["methods"]}
             for method, val in built.items():
-                masked(st, method, val, w1)
+                masked(st, method, val, own)
 
     for phase in (pre, w1, mid, w2, after):
         if phase:
             df = df.withColumns(phase)
+    if own:
+        with faults_as_null(df.sparkSession):
+            df = df.withColumns({name: val.cast("double") for name, val in own.items()})
 
     df = add_running_sums(df, key, running, chunk_rows, single)
     if single and jobs2:

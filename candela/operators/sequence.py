@@ -138,7 +138,8 @@ def add_running_sums(
 ) -> DataFrame:
     """Add running totals from row 1 of each series; drops the context rows.
 
-    ``terms`` maps output names to per-row terms (NULL counts as 0). ``df``
+    ``terms`` maps output names to per-row terms (NULL counts as 0); a total that
+    overflows is NULL from there on in its series. ``df``
     must be chunked and carry its context rows. With ``single_chunk`` (no
     series spans chunks) the earlier-chunk offsets are skipped.
     """
@@ -146,8 +147,8 @@ def add_running_sums(
         return df.where(~F.col(CTX))
     run = series_window(key).rowsBetween(Window.unboundedPreceding, 0)
     tnames = {name: f"_term_{name}" for name in terms}
-    df = df.withColumns({tnames[name]: F.when(~F.col(CTX), term) for name, term in terms.items()})
-    df = df.withColumns({name: F.coalesce(F.sum(tnames[name]).over(run), F.lit(0)) for name in terms})
+    df = df.withColumns({tnames[name]: F.when(~F.col(CTX), F.coalesce(term, F.lit(0))).otherwise(F.lit(0)) for name, term in terms.items()})
+    df = df.withColumns({name: F.try_sum(tnames[name]).over(run) for name in terms})
     df = df.where(~F.col(CTX))
     if single_chunk:
         return df.drop(*tnames.values())
@@ -156,16 +157,16 @@ def add_running_sums(
     totals = (
         df.where(F.col(CHUNK) < last_chunk(chunk_rows))
         .groupBy(*gcols)
-        .agg(*[F.coalesce(F.sum(tnames[n]), F.lit(0)).alias(f"_tot_{n}") for n in terms])
+        .agg(*[F.try_sum(tnames[n]).alias(f"_tot_{n}") for n in terms])
     )
     prior = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0)
     offsets = totals.select(
         key,
         NROWS,
         (F.col(CHUNK) + 1).alias(CHUNK),
-        *[F.sum(f"_tot_{n}").over(prior).alias(f"_off_{n}") for n in terms],
+        *[F.when(F.count(f"_tot_{n}").over(prior) == F.count(CHUNK).over(prior), F.try_sum(f"_tot_{n}").over(prior)).alias(f"_off_{n}") for n in terms],
     )
     df = df.join(offsets, gcols, "left")
     for n in terms:
-        df = df.withColumn(n, F.col(n) + F.coalesce(F.col(f"_off_{n}"), F.lit(0)))
+        df = df.withColumn(n, F.when(F.col(CHUNK) == 0, F.col(n)).otherwise(F.try_add(n, f"_off_{n}")))
     return df.drop(*tnames.values(), *[f"_off_{n}" for n in terms])

@@ -75,7 +75,8 @@ def register_indicator(name: str, inputs: list[str], methods: list[str], builder
     the expressions read: a function of the parameters by name, or the number
     for the default ``params``, which grows in proportion with a spec's longest
     stretched integer parameter. Specs of this kind get the warm-up mask and failure
-    isolation of the built-in ones and run inside the chunked layout.
+    isolation of the built-in ones and run inside the chunked layout. Where the
+    arithmetic fails on a bar, as in a division by zero, the value is NULL.
     """
     KINDS[name] = {"inputs": list(inputs), "params": dict(params or {}), "methods": list(methods)}
     CUSTOM[name] = (builder, lookback if callable(lookback) else int(lookback))
