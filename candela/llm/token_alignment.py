@@ -73,6 +73,12 @@ def _sides(tokenizer_json: str, model: bytes) -> tuple[_Side, _Side]:
     return byte_level_side(tokenizer_json), piece_side(model)
 
 
+@lru_cache(maxsize=1)
+def _written_ids(most: int) -> list[str]:
+    """All ids followed by a comma, then by a bar, then by a semicolon."""
+    return [f"{i}{end}" for end in ",|;" for i in range(most)]
+
+
 def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     """For all A tokens, then all B tokens: the B token that ends their group, by pointer jumping."""
     n = len(a_ends)
@@ -120,13 +126,14 @@ def _align_batch(doc_ids: pa.Array, texts: list[str], a: _Side, b: _Side) -> pa.
     # The groups' text: ids in order, with what separates each from the next.
     order = np.argsort(np.concatenate([group[: len(a_all)] * 2, group[len(a_all) :] * 2 + 1]), kind="stable")
     ids, is_b, group = np.concatenate([a_all, b_all])[order], order >= len(a_all), group[order]
-    separator = np.where(group[1:] != group[:-1], ";", np.where(is_b[1:] != is_b[:-1], "|", ",")).tolist() if len(ids) else []
-    written = [part for pair in zip(map(str, ids.tolist()), [*separator, ""]) for part in pair]
+    new_group, new_side = np.append(group[1:] != group[:-1], len(ids) > 0), np.append(is_b[1:] != is_b[:-1], False)
+    most = max(len(a.spelled), len(b.spelled))
+    written, parts = _written_ids(most), ids + most * np.where(new_group, 2, new_side)[: len(ids)]
 
     digests, distinct, times, n_groups = [], [], [], []
     for i in range(len(texts)):
         start, end = a_at[i] + b_at[i], a_at[i + 1] + b_at[i + 1]
-        digests.append(hashlib.sha256("".join(written[2 * start : 2 * end - 1]).encode()).hexdigest() if end > start else "")
+        digests.append(hashlib.sha256("".join(map(written.__getitem__, parts[start:end].tolist()))[:-1].encode()).hexdigest() if end > start else "")
         values, counts = np.unique(pairs[link_at[i] : link_at[i + 1]], return_counts=True)
         distinct.append(values)
         times.append(counts)

@@ -119,7 +119,8 @@ class PieceEncoder:
             return self.text_ids(text)
         first, *rest = text.split(" ")
         try:
-            return self.start[first] + b"".join(map(self.inner.__getitem__, rest))
+            # One blank at the start belongs to the piece behind it.
+            return (self.start[first] if first else b"") + b"".join(map(self.inner.__getitem__, rest))
         except _SpacedOut:
             return self.text_ids(text)
 
