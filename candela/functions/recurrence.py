@@ -1,6 +1,6 @@
 """Exponential moving averages over chunked series, exact across chunk borders.
 
-Three update forms are supported, each evaluated in exactly the stated order:
+Three update forms are supported:
 
 * ``ema``: starts at the first non-missing value, then ``y + a*(x - y)``; a
   missing value holds ``y``, and the next value after ``g`` missing ones gives
@@ -9,34 +9,34 @@ Three update forms are supported, each evaluated in exactly the stated order:
 * ``atr``: ``((n-1)*y + x)/n`` (average true range).
 
 For a fixed pattern of gaps every update is affine in the incoming ``y``, so
-a chunk maps its incoming state to its outgoing state with two numbers
-``(A, B)``. A stage runs in three steps, all keyed on (series, chunk):
-
-1. ``summarize``: each chunk that has a successor reports its first
-   observation, its ``(A, B)`` after that observation, its leading and trailing
-   gap lengths and its observation count. Arrow kernel over bounded groups.
-2. ``scan``: per series, fold the small table of chunk summaries in chunk
-   order and emit each chunk's incoming state.
-3. ``apply``: each chunk runs the recurrence from its incoming state and
-   masks rows seen before ``min_periods`` observations.
-
-Inside a chunk the recurrence is a plain sequential loop, so results are
-bit-identical to a row-by-row evaluation; a chunk's incoming state comes from
-the affine fold and is exact up to rounding.
+a chunk maps its incoming state to its outgoing state with a slope and an
+offset. A stage runs in three steps, all keyed on (series, chunk):
+
+1. each chunk that has a successor reports its first observation, its slope and
+   offset after that, its leading and trailing gaps and its observation count;
+2. per series, the small table of chunk summaries is folded in chunk order and
+   gives each chunk's incoming state;
+3. each chunk is run from its incoming state, and rows seen before
+   ``min_periods`` observations are masked.
+
+Chunks are streamed in sorted batches, so a task's memory doesn't grow with the
+chunk size. Inside a chunk the updates are made one by one in the stated order:
+rankings compare these values, and sums in another order would break ties.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from candela.operators.sequence import BAR, CHUNK, NROWS, group_cols, last_chunk
+from candela.operators.sequence import CHUNK, NROWS, group_cols, last_chunk, series_window
 from pyspark import cloudpickle
 
 # Kernels defined here run in Python workers; ship them by value so workers
@@ -44,6 +44,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_AT = "_at"
+_SEED = "_seed"
+
+
 @dataclass(frozen=True)
 class EmaJob:
     """An average of ``source`` (minus ``minus`` when given) written to ``target``.
@@ -66,11 +70,6 @@ class EmaJob:
         return float(self.window) if self.window is not None else 1.0 / self.alpha
 
 
-def _values(table: pa.Table, name: str, order: np.ndarray) -> list:
-    col = pc.take(table.column(name).cast(pa.float64()), pa.array(order))
-    return col.to_pylist()
-
-
 def _step(job: EmaJob, y: float, x: float, gap: int) -> float:
     """One update of a started average by observation ``x`` after ``gap`` missing rows."""
     if job.form == "wilder":
@@ -86,19 +85,8 @@ def _step(job: EmaJob, y: float, x: float, gap: int) -> float:
     return (b * y + a * x) / (b + a)
 
 
-def _coef(job: EmaJob, gap: int) -> float:
-    """Weight of the incoming value in one update (the affine slope)."""
-    if job.form in ("wilder", "atr"):
-        return (job.n - 1) / job.n
-    a = job.alpha
-    if gap == 0:
-        return 1.0 - a
-    b = (1.0 - a) ** (gap + 1)
-    return b / (b + a)
-
-
 def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list, float, bool, int]:
-    """Run the recurrence over ``xs`` (None = missing) from a state; returns outputs and the end state.
+    """Run the recurrence over ``xs`` (NaN = missing) from a state; returns outputs and the end state.
 
     The loops are written out per form (same arithmetic as ``_step``) because
     they run once per row.
@@ -110,7 +98,7 @@ def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list
         m = n - 1
         wilder = job.form == "wilder"
         for x in xs:
-            if x is None:
+            if x != x:
                 if started:
                     gap += 1
             elif not started:
@@ -118,11 +106,11 @@ def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list
             else:
                 y = y * m / n + x / n if wilder else (m * y + x) / n
                 gap = 0
-            append(y if started else None)
+            append(y if started else math.nan)
         return out, y, started, gap
     a = job.alpha
     for x in xs:
-        if x is None:
+        if x != x:
             if started:
                 gap += 1
         elif not started:
@@ -133,20 +121,30 @@ def _run(job: EmaJob, xs: list, y: float, started: bool, gap: int) -> tuple[list
             b = (1.0 - a) ** (gap + 1)
             y = (b * y + a * x) / (b + a)
             gap = 0
-        append(y if started else None)
+        append(y if started else math.nan)
     return out, y, started, gap
 
 
 class RunningAverage:
-    """An average that takes one value at a time and keeps its state."""
+    """An average that takes one value or a stretch of values at a time and keeps its state."""
 
     def __init__(self, job: EmaJob):
         self.job, self.y, self.started, self.gap, self.seen = job, 0.0, False, 0, 0
 
     def __call__(self, x: float | None) -> float | None:
-        (y,), self.y, self.started, self.gap = _run(self.job, [x], self.y, self.started, self.gap)
-        self.seen += x is not None
-        return y if self.seen >= self.job.min_periods else None
+        if x is None:
+            self.gap += self.started
+        else:
+            self.y = _step(self.job, self.y, x, self.gap) if self.started else x
+            self.started, self.gap, self.seen = True, 0, self.seen + 1
+        return self.y if self.started and self.seen >= self.job.min_periods else None
+
+    def over(self, x: np.ndarray) -> np.ndarray:
+        """The average after each value of a stretch; NaN stands for missing."""
+        seen = self.seen + np.cumsum(~np.isnan(x))
+        out, self.y, self.started, self.gap = _run(self.job, x.tolist(), self.y, self.started, self.gap)
+        self.seen = int(seen[-1]) if len(x) else self.seen
+        return np.where(seen < self.job.min_periods, np.nan, out)
 
 
 def _summary_fields(i: int) -> list[T.StructField]:
@@ -170,18 +168,38 @@ def _seed_fields(i: int) -> list[T.StructField]:
     ]
 
 
-def _summarize_chunk(job: EmaJob, xs: list) -> tuple:
-    n = len(xs)
-    idx = [i for i, x in enumerate(xs) if x is not None]
-    if not idx:
-        return (False, n, None, 1.0, 0.0, n, 0)
-    first = idx[0]
-    slope = 1.0
-    for prev, cur in zip(idx, idx[1:]):
-        slope *= _coef(job, cur - prev - 1)
-    _, b_rest, _, _ = _run(job, xs[first + 1:], 0.0, True, 0)
-    trail = n - 1 - idx[-1]
-    return (True, first, xs[first], slope, b_rest, trail, len(idx))
+class _Summary:
+    """What a chunk does to an average that comes in: see ``_summary_fields``."""
+
+    def __init__(self, job: EmaJob):
+        self.job, self.first, self.lead, self.slope, self.offset, self.gap, self.seen = job, None, 0, 1.0, 0.0, 0, 0
+
+    def add(self, x: np.ndarray) -> None:
+        observed = np.flatnonzero(~np.isnan(x))
+        self.seen += len(observed)
+        if self.first is None:
+            if not len(observed):
+                self.lead += len(x)
+                return
+            self.first = float(x[observed[0]])
+            self.lead += int(observed[0])
+            x = x[observed[0] + 1 :]
+            observed = observed[1:] - observed[0] - 1
+        missed = np.diff(observed, prepend=-1 - self.gap) - 1
+        if self.job.form == "ema":
+            keep = (1.0 - self.job.alpha) ** (missed + 1)
+            self.slope *= float(np.prod(np.where(missed == 0, keep, keep / (keep + self.job.alpha))))
+        else:
+            self.slope *= ((self.job.n - 1) / self.job.n) ** len(missed)
+        _, self.offset, _, self.gap = _run(self.job, x.tolist(), self.offset, True, self.gap)
+
+    def values(self) -> tuple:
+        found = self.first is not None
+        return found, self.lead, self.first, self.slope, self.offset, self.gap if found else self.lead, self.seen
+
+
+def _floats(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).cast(pa.float64()).to_numpy(zero_copy_only=False)
 
 
 def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int, single_chunk: bool = False) -> DataFrame:
@@ -199,22 +217,26 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
     if not single_chunk and any(j.source in targets or j.minus for j in jobs):
         raise ValueError("chained averages need single-chunk series; run them as a later stage")
 
+    # The window puts each chunk's rows in order, and grouping by the same columns keeps that order.
+    in_order = df.withColumn(_AT, F.row_number().over(series_window(key)))
+
     # 1. Summaries of chunks that have a successor.
     summary_schema = T.StructType(
         key_fields + [T.StructField("_n", T.LongType())] + [f for i in range(len(jobs)) for f in _summary_fields(i)]
     )
 
-    def summarize(table: pa.Table) -> pa.Table:
-        order = np.argsort(table.column(BAR).to_numpy(), kind="stable")
-        row = {c: [table.column(c)[0].as_py()] for c in gcols}
-        row["_n"] = [table.num_rows]
-        for i, job in enumerate(jobs):
-            vals = _summarize_chunk(job, _values(table, job.source, order))
-            for name, val in zip("hlxabtc", vals):
-                row[f"{name}{i}"] = [val]
-        return pa.Table.from_pydict(row, schema=_arrow_schema(summary_schema))
-
-    narrow = df.where(F.col(CHUNK) < last_chunk(chunk_rows)).select(*gcols, BAR, *sources)
+    summary_arrow = _arrow_schema(summary_schema)
+
+    def summarize(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, found = 0, [_Summary(job) for job in jobs]
+        for batch in batches:
+            rows += batch.num_rows
+            for summary in found:
+                summary.add(_floats(batch, summary.job.source))
+        row = [*(value.as_py() for value in group), rows, *(v for summary in found for v in summary.values())]
+        yield pa.RecordBatch.from_pylist([dict(zip(summary_arrow.names, row))], schema=summary_arrow)
+
+    narrow = in_order.where(F.col(CHUNK) < last_chunk(chunk_rows)).select(*gcols, _AT, *sources)
     summaries = narrow.groupBy(*gcols).applyInArrow(summarize, summary_schema)
 
     # 2. Fold the chunk summaries of each series in chunk order.
@@ -251,44 +273,30 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
     # 3. Run each chunk from its incoming state.
     out_schema = T.StructType(df.schema.fields + [T.StructField(j.target, T.DoubleType()) for j in jobs])
     arrow_out = _arrow_schema(out_schema)
-
-    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
-        if left.num_rows == 0:
-            return arrow_out.empty_table()
-        order = np.argsort(left.column(BAR).to_numpy(), kind="stable")
-        result = left.take(pa.array(order))
-        seed = right.to_pylist()[0] if right.num_rows else None
-        done: dict[str, list] = {}
-
-        def values(name):
-            return done[name] if name in done else _values(left, name, order)
-
-        for i, job in enumerate(jobs):
-            x = values(job.source)
-            if job.minus:
-                x = [None if p is None or q is None else p - q for p, q in zip(x, values(job.minus))]
-            if seed:
-                y0, started, gap, nobs = seed[f"sy{i}"], bool(seed[f"ss{i}"]), int(seed[f"sg{i}"]), int(seed[f"sn{i}"])
-            else:
-                y0, started, gap, nobs = 0.0, False, 0, 0
-            y, _, _, _ = _run(job, x, y0 if y0 is not None else 0.0, started, gap)
-            if job.min_periods > 0:
-                seen = nobs
-                masked = []
-                for xv, yv in zip(x, y):
-                    seen += xv is not None
-                    masked.append(yv if seen >= job.min_periods else None)
-                y = masked
-            done[job.target] = y
-            result = result.append_column(job.target, pa.array(y, type=pa.float64()))
-        return result.cast(arrow_out)
-
-    if single_chunk:
-        return df.groupBy(*gcols).applyInArrow(lambda t: apply(t, _NO_SEED), out_schema)
-    return df.groupBy(*gcols).cogroup(seeds.groupBy(*gcols)).applyInArrow(apply, out_schema)
-
-
-_NO_SEED = pa.table({"_": pa.array([], type=pa.int8())})
+    columns = df.columns
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        averages = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if averages is None:
+                averages = [RunningAverage(job) for job in jobs]
+                seed = None if single_chunk else batch.column(_SEED)[0].as_py()
+                for i, average in enumerate(averages if seed else []):
+                    average.y, average.started, average.gap, average.seen = (seed[f"{part}{i}"] for part in ("sy", "ss", "sg", "sn"))
+            done: dict[str, np.ndarray] = {}
+            for job, average in zip(jobs, averages):
+                x, minus = (done[c] if c in done else _floats(batch, c) if c else 0.0 for c in (job.source, job.minus))
+                done[job.target] = average.over(x - minus)
+            kept = [batch.column(c) for c in columns]
+            new = [pa.array(done[job.target], from_pandas=True) for job in jobs]
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip([*kept, *new], arrow_out)], schema=arrow_out)
+
+    if not single_chunk:
+        states = seeds.select(*gcols, F.struct(*[f.name for i in range(len(jobs)) for f in _seed_fields(i)]).alias(_SEED))
+        in_order = df.join(states, gcols, "left").withColumn(_AT, F.row_number().over(series_window(key)))
+    return in_order.groupBy(*gcols).applyInArrow(apply, out_schema)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
