@@ -8,9 +8,11 @@ entities get different ones, so references between texts survive.
   can't collide. Card numbers stay valid, or invalid, under the check digit.
 * Names are found by form and context: after a title, or as capitalised words in
   running text. Each of a name's words is then replaced wherever the text has it,
-  so that a surname alone still points to the same person. A listed given name
-  becomes another of the same gender and script; all other words are respelled,
-  vowels for vowels and consonants for consonants, again by a permutation.
+  so that a surname alone still points to the same person. A given name becomes
+  one of the same gender and script, a surname one of the same script and, where
+  surnames show it, gender. Names that meet another one of their text are drawn
+  again, so people of one text stay apart; in different texts two of many
+  thousand surnames can meet.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ import hashlib
 import itertools
 import re
 import string
-import unicodedata
 from collections.abc import Iterator
 from ipaddress import AddressValueError, IPv6Address
 
@@ -28,27 +29,44 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from candela.llm.work import slices
 
-#: Given names by script and gender, for surrogates of the same gender.
+#: Given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Anna Carmen Claire Elena Emma Ingrid Julia Laura Lucia Maria Marie Sarah Sofia Sophie".split(),
-    ("latin", "m"): "Carlos David Hans Jean John Jonas Karl Lukas Marco Michael Paul Peter Pierre Robert Thomas".split(),
-    ("cyrillic", "f"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "m"): "Александр Алексей Андрей Дмитрий Иван Михаил Сергей Юрий".split(),
+    ("latin", "f"): """Alice Amelia Anna Barbara Beatrice Camille Carmen Caroline Catherine Charlotte Claire Clara Diana Eleanor Elena Elizabeth Emily Emma Eva Florence
+    Grace Hannah Helen Ingrid Isabel Jane Jennifer Julia Karen Laura Linda Lucia Margaret Maria Marie Martha Mary Nora Olga Olivia Patricia Rachel Rosa
+    Ruth Sarah Sofia Sophie Susan Teresa Victoria""".split(),
+    ("latin", "m"): """Adam Albert Alexander Andrew Anthony Arthur Benjamin Carlos Charles Christopher Daniel David Edward Eric Felix Francis Frank George Hans Harry
+    Henry Hugo Ivan Jack James Jean John Jonas Joseph Karl Leo Louis Lukas Marco Martin Michael Nicholas Oliver Oscar Patrick Paul Peter Pierre Richard
+    Robert Samuel Simon Thomas Victor William""".split(),
+    ("cyrillic", "f"): "Алина Анна Валентина Вера Галина Дарья Екатерина Елена Ирина Ксения Лариса Людмила Мария Наталья Нина Ольга Полина Светлана Татьяна Юлия".split(),
+    ("cyrillic", "m"): "Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Игорь Илья Константин Максим Михаил Никита Николай Олег Павел Сергей Юрий".split(),
+    ("greek", "f"): "Άννα Βασιλική Ελένη Ειρήνη Ευαγγελία Κατερίνα Μαρία Παναγιώτα Σοφία Χριστίνα".split(),
+    ("greek", "m"): "Αλέξανδρος Ανδρέας Γιώργος Γιάννης Δημήτρης Κώστας Μιχάλης Νίκος Παναγιώτης Σπύρος".split(),
 }
 _GENDER = {name: group for group, names in GIVEN_NAMES.items() for name in names}
+#: How women's given names end where a name is not listed, and surnames that only women bear.
+_FEMALE_GIVEN = re.compile(r"(?:a|ie|ine|elle|ette|lyn|ly|cy|beth|ice|а|я|α|η|ά|ή)$")
+_FEMALE_SURNAME = re.compile(r"(?:[oe]va|skaya|[оеё]ва|ина|ая|ου|ού|άκη)$")
+#: Surnames are put together from a beginning, a middle and an end, by script and gender.
+_ENGLISH = (
+    """Ald Arn Ash Bar Beck Ben Birk Brad Bram Brock Burn Cald Carl Chad Clay Cran Dal Den Dun East Ed Ell Fair Farn Glad Graf Hal Ham Hart Has Hay Holl
+    Hunt Kel Ken Kim Kirk Lang Leigh Lin Lock Mar Mel Mid Mill Nor Oak Old Pem Pen Ray Red Rock Ros Ruth Sand Shel Stan Thorn Wal War Wes Whit Win""".split(),
+    ["", "er", "en", "ing", "el", "is"],
+    "bourne brook bury by combe cott dale den don field ford gate ham hurst land ley low man more shaw stead thorpe ton wick wood worth".split(),
+)
+_SLAVIC = "Alexandr Anton Bogdan Bulgak Denis Filat Fyodor Gerasim Ivan Kirill Kuznets Lavrent Maxim Mikhail Nikit Osip Pavl Rodion Semyon Stepan Tikhon Yakovl Yegor Zakhar".split()
+_RUSSIAN = "Александр Антон Афанас Богдан Булгак Гавр Герасим Денис Захар Иван Кирилл Кузнец Лаврент Максим Никит Осип Павл Родион Семён Степан Тихон Филат Фёдор Яковл".split()
+_GREEK = "Αλεξ Αναγνωστ Αντων Βασιλ Γεωργ Γρηγορ Δημητρ Θεοδωρ Ιωανν Κωνσταντιν Μιχαηλ Νικολ Παπαδ Παυλ Πετρ Στεφαν Χριστοδουλ".split()
+SURNAMES = {
+    ("latin", "m"): _ENGLISH,
+    ("latin", "f"): (_SLAVIC, ["", "enk", "ch", "ts"], ["ova"]),
+    ("cyrillic", "m"): (_RUSSIAN, ["", "енк", "ч", "ц"], ["ов"]),
+    ("cyrillic", "f"): (_RUSSIAN, ["", "енк", "ч", "ц"], ["ова"]),
+    ("greek", "m"): (_GREEK, [""], ["όπουλος", "ίδης", "άκης"]),
+    ("greek", "f"): (_GREEK, [""], ["οπούλου", "ίδου", "άκη"]),
+}
 
-def _letters() -> dict[str, str]:
-    """For each letter of Latin, Greek and Cyrillic names those of its script, case and sound."""
-    groups: dict[tuple, str] = {}
-    for c in map(chr, [*range(0x41, 0x180), *range(0x386, 0x3CF), *range(0x400, 0x460)]):
-        if c.isalpha() and c.isupper() != c.islower() and c not in "ªºŉ":
-            vowel = unicodedata.normalize("NFD", c)[0].lower() in "aeiouyæøœıαεηιουωаеиоуыэюяєіїё"
-            group = ord(c) >> 7, c.isupper(), vowel
-            groups[group] = groups.get(group, "") + c
-    return {c: letters for letters in groups.values() for c in letters}
-
-
-_LETTERS = _letters()
+# Letters with two cases of Latin, Greek and Cyrillic names.
+_LETTERS = [c for c in map(chr, [*range(0x41, 0x180), *range(0x386, 0x3CF), *range(0x400, 0x460)]) if c.isalpha() and c.isupper() != c.islower() and c not in "ªºŉ"]
 _UPPER, _LOWER = ("".join(c for c in _LETTERS if c.isupper() == upper) for upper in (True, False))
 _REST = rf"(?:['’][{_UPPER}])?[{_LOWER}][{_UPPER}{_LOWER}]*(?:-[{_UPPER}][{_LOWER}]+)*"
 _WORDS = re.compile(rf"[{_UPPER}](?<![\w'’].){_REST}")
@@ -116,9 +134,14 @@ _GROUPS = re.compile(r"\S*+(?:\s(?:[^\s\d@=]*+[\d@=]|[A-Z]{1,4}\b)\S*+)*+")
 _SETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def name_words(text: str) -> set[str]:
-    """The words of all personal names that the text shows by their form and context."""
-    found: set[str] = set()
+def name_words(text: str) -> dict[str, bool]:
+    """The words of all personal names that the text shows by their form and context, and whether each is a given name."""
+    found: dict[str, bool] = {}
+
+    def add(name: list[str]) -> None:
+        for i, word in enumerate(name):
+            found.setdefault(word, word in _GENDER or i == 0 and len(name) > 1)
+
     plain: set[str] | None = None
     common = lambda word: word.lower() in _NO_NAMES
     for m in _RUNS.finditer(text):
@@ -132,11 +155,11 @@ def name_words(text: str) -> set[str]:
         while words and words[0].lower() in _TITLES:
             titled, words = True, words[1:]
         if titled:
-            found.update(itertools.takewhile(lambda w: not common(w), words))
+            add(list(itertools.takewhile(lambda w: not common(w), words)))
             continue
         given = next((i for i, word in enumerate(words[:-1]) if word in _GENDER and not common(words[i + 1])), None)
         if given is not None:
-            found.update([words[given], *itertools.takewhile(lambda w: not common(w), words[given + 1 :])])
+            add([words[given], *itertools.takewhile(lambda w: not common(w), words[given + 1 :])])
             continue
         own = list(itertools.dropwhile(common, words))
         if not 2 <= len(own) <= 4 or len(set(own)) < len(own) or own[0].endswith(_ENDINGS) or any(map(common, own)):
@@ -145,7 +168,7 @@ def name_words(text: str) -> set[str]:
             continue
         plain = set(text.split()) if plain is None else plain
         if own[0].lower() not in plain:
-            found.update(own)
+            add(own)
     return found
 
 
@@ -193,22 +216,39 @@ class Surrogates:
             out.append(letters[at])
         return "".join(reversed(out))
 
-    def name_word(self, word: str) -> str:
-        """Another word for one of a name's words, the same wherever it stands."""
-        if word in _GENDER:
-            # The next name in a keyed order, so that none stays as it is.
-            names = sorted(GIVEN_NAMES[_GENDER[word]], key=lambda name: self._hash("given", name))
-            return names[(names.index(word) + 1) % len(names)]
-        sets = tuple({_LETTERS[c]: None for c in word if c in _LETTERS})
-        other = self.reshaped(word, "name", sets)
-        while other in _GENDER:
-            other = self.reshaped(other, "name", sets)
-        return other
+    def renamed(self, names: dict[str, bool]) -> dict[str, str]:
+        """Another name for each of a text's names: none of those that it has, and no two alike."""
+        out: dict[str, str] = {}
+        taken = {name.lower() for name in names}
+        for name in sorted(names):
+            for turn in itertools.count():
+                # Where the names of a kind run out, two or more are joined.
+                new = "-".join(self.drawn_name(name, names[name], turn, part) for part in range(1 + name.count("-") + turn // 20))
+                if new.lower() not in taken and name.lower() not in new.lower():
+                    break
+            taken.add(new.lower())
+            out[name] = new
+        return out
+
+    def drawn_name(self, name: str, given: bool, turn: int, part: int) -> str:
+        """A name of the same script, kind and gender, drawn by the key."""
+        script = "latin" if name[0] < "\u0180" else "greek" if name[0] < "\u0400" else "cyrillic"
+        draw = self._hash("name", name, turn, part)
+        if given:
+            _, gender = _GENDER.get(name) or (script, "f" if _FEMALE_GIVEN.search(name) else "m")
+            names = GIVEN_NAMES[script, gender]
+            return names[draw % len(names)]
+        word = ""
+        for parts in SURNAMES[script, "f" if _FEMALE_SURNAME.search(name) else "m"]:
+            draw, at = divmod(draw, len(parts))
+            word += parts[at]
+        return word
 
     def replace(self, kind: str, text: str) -> str:
         if kind == "email":
             local, _, host = text.partition("@")
-            return f"{self.reshaped(local, host)}@{host}"
+            name, _, ending = host.rpartition(".")
+            return f"{self.reshaped(local, host)}@{self.reshaped(name, 'host')}.{ending}"
         if kind == "ip":
             number = self.permuted(sum(int(part) << 8 * i for i, part in enumerate(text.split("."))), 1 << 32, "ip")
             return ".".join(str(number >> 8 * i & 255) for i in range(4))
@@ -242,7 +282,7 @@ class Surrogates:
     def cleaned(self, text: str) -> tuple[str, int]:
         """The text with all entities replaced, and their number."""
         parts, end, count = [], 0, 0
-        names = name_words(text)
+        names = self.renamed(name_words(text))
         for start, stop in _places(text):
             part, n = _ANY.subn(lambda m: self.replace(m.lastgroup, m[0]), text[start:stop])
             parts += text[end:start], part
@@ -253,7 +293,7 @@ class Surrogates:
 
         def renamed(m: re.Match) -> str:
             nonlocal count
-            new = _WORDS.sub(lambda word: self.name_word(word[0]) if word[0] in names else word[0], m[0])
+            new = _WORDS.sub(lambda word: names.get(word[0], word[0]), m[0])
             count += any(word in names for word in _WORDS.findall(m[0]))
             return new
 

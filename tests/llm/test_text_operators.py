@@ -168,6 +168,30 @@ def test_surrogates_find_names_by_form_and_context():
     assert (later, again, doctor_again) == (last, surname, doctor) and len({first, last, doctor, surname}) == 4
 
 
+def test_surrogate_names_are_names_of_the_same_kind():
+    """Invented people, under many keys."""
+    from candela.llm.surrogates import GIVEN_NAMES, Surrogates
+
+    text = "We saw Emily Clark, Olga Petrova, Peter Li and Ma-Lin Wu with Ольга Петрова at jane@clark-family.example today."
+    form = r"We saw (\w+) (\w+), (\w+) (\w+ova), (\w+) (\w+) and ([\w-]+) (\w+) with (\w+) (\w+ова) at \w+@\w+-\w+\.example today\."
+    for key in range(200):
+        out, n = Surrogates(b"%d" % key).cleaned(text)
+        names = re.fullmatch(form, out).groups()
+        assert n == 6 and len(set(names)) == 10 and "clark" not in out.lower()
+        assert not {"Emily", "Olga", "Petrova", "Peter", "Li", "Wu", "Ольга", "Петрова"} & set(names)
+        assert {names[0], names[2]} <= set(GIVEN_NAMES["latin", "f"]) and names[4] in GIVEN_NAMES["latin", "m"] and names[8] in GIVEN_NAMES["cyrillic", "f"]
+
+
+def test_surrogates_keep_many_people_of_one_text_apart():
+    """More invented people than there are listed names."""
+    from candela.llm.surrogates import Surrogates
+
+    letters = "bcdfghjklmnp"
+    people = [f"Q{a}{b}ora Z{b}{a}ink" for a in letters for b in letters]
+    out, n = Surrogates(b"k").cleaned(" met ".join(people))
+    assert n == len(people) and len(set(out.split(" met "))) == len(people)
+
+
 def test_surrogates_cover_local_phones_accounts_ids_and_ipv6():
     """Invented numbers; the account numbers are documentation examples."""
     from candela.llm.surrogates import Surrogates, iban_rest
