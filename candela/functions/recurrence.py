@@ -19,6 +19,10 @@ offset. A stage runs in three steps, all keyed on (series, chunk):
 3. each chunk is run from its incoming state, and rows seen before
    ``min_periods`` observations are masked.
 
+A series may continue an earlier one: column ``START`` then holds the earlier
+averages on its first row. With a column ``END``, the averages after the last row
+of each series are written there, to be continued later.
+
 Chunks are streamed in sorted batches, so a task's memory doesn't grow with the
 chunk size. Inside a chunk the updates are made one by one in the stated order:
 rankings compare these values, and sums in another order would break ties.
@@ -36,7 +40,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from candela.operators.sequence import CHUNK, NROWS, group_cols, last_chunk, series_window
+from candela.operators.sequence import BAR, CHUNK, NROWS, group_cols, last_chunk, series_window
 from pyspark import cloudpickle
 
 # Kernels defined here run in Python workers; ship them by value so workers
@@ -47,6 +51,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _AT = "_at"
 _SEED = "_seed"
 
+START = "_start"
+END = "_end"
+AVERAGES = "array<struct<target:string,y:double,started:boolean,gap:bigint,seen:bigint>>"
+
 
 @dataclass(frozen=True)
 class EmaJob:
@@ -131,6 +139,15 @@ class RunningAverage:
     def __init__(self, job: EmaJob):
         self.job, self.y, self.started, self.gap, self.seen = job, 0.0, False, 0, 0
 
+    def resume(self, states: list[dict] | None) -> None:
+        """Go on from the state saved under this average's target, if there is one."""
+        for state in states or []:
+            if state["target"] == self.job.target:
+                self.y, self.started, self.gap, self.seen = (state[part] for part in ("y", "started", "gap", "seen"))
+
+    def state(self) -> dict:
+        return {"target": self.job.target, "y": self.y, "started": self.started, "gap": self.gap, "seen": self.seen}
+
     def __call__(self, x: float | None) -> float | None:
         if x is None:
             self.gap += self.started
@@ -221,22 +238,25 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
     in_order = df.withColumn(_AT, F.row_number().over(series_window(key)))
 
     # 1. Summaries of chunks that have a successor.
+    start_fields = [df.schema[START]] if START in df.columns else []
     summary_schema = T.StructType(
-        key_fields + [T.StructField("_n", T.LongType())] + [f for i in range(len(jobs)) for f in _summary_fields(i)]
+        key_fields + [T.StructField("_n", T.LongType())] + [f for i in range(len(jobs)) for f in _summary_fields(i)] + start_fields
     )
 
     summary_arrow = _arrow_schema(summary_schema)
 
     def summarize(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, found = 0, [_Summary(job) for job in jobs]
+        rows, found, start = 0, [_Summary(job) for job in jobs], []
         for batch in batches:
+            if start_fields and not rows and batch.num_rows:
+                start = [batch.column(START)[0].as_py()]
             rows += batch.num_rows
             for summary in found:
                 summary.add(_floats(batch, summary.job.source))
-        row = [*(value.as_py() for value in group), rows, *(v for summary in found for v in summary.values())]
+        row = [*(value.as_py() for value in group), rows, *(v for summary in found for v in summary.values()), *start]
         yield pa.RecordBatch.from_pylist([dict(zip(summary_arrow.names, row))], schema=summary_arrow)
 
-    narrow = in_order.where(F.col(CHUNK) < last_chunk(chunk_rows)).select(*gcols, _AT, *sources)
+    narrow = in_order.where(F.col(CHUNK) < last_chunk(chunk_rows)).select(*gcols, _AT, *sources, *[f.name for f in start_fields])
     summaries = narrow.groupBy(*gcols).applyInArrow(summarize, summary_schema)
 
     # 2. Fold the chunk summaries of each series in chunk order.
@@ -245,7 +265,11 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK)
         out = {c: [] for c in seed_schema.fieldNames()}
-        state = [[0.0, False, 0, 0] for _ in jobs]  # y, started, rows since last obs, observations
+        before = [RunningAverage(job) for job in jobs]
+        if start_fields and pdf[START].iloc[0] is not None:
+            for average in before:
+                average.resume(list(pdf[START].iloc[0]))
+        state = [[a.y, a.started, a.gap, a.seen] for a in before]  # y, started, rows since last obs, observations
         for r in pdf.to_dict("records"):
             for i, job in enumerate(jobs):
                 y, started, g, nobs = state[i]
@@ -271,9 +295,10 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
     seeds = summaries.groupBy(key).applyInPandas(scan, seed_schema)
 
     # 3. Run each chunk from its incoming state.
-    out_schema = T.StructType(df.schema.fields + [T.StructField(j.target, T.DoubleType()) for j in jobs])
+    end_fields = [df.schema[END]] if END in df.columns else []
+    columns = [c for c in df.columns if c != END]
+    out_schema = T.StructType([df.schema[c] for c in columns] + [T.StructField(j.target, T.DoubleType()) for j in jobs] + end_fields)
     arrow_out = _arrow_schema(out_schema)
-    columns = df.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         averages = None
@@ -285,12 +310,19 @@ def run_ema_stage(df: DataFrame, key: str, jobs: list[EmaJob], chunk_rows: int,
                 seed = None if single_chunk else batch.column(_SEED)[0].as_py()
                 for i, average in enumerate(averages if seed else []):
                     average.y, average.started, average.gap, average.seen = (seed[f"{part}{i}"] for part in ("sy", "ss", "sg", "sn"))
+                if start_fields and not seed:
+                    for average in averages:
+                        average.resume(batch.column(START)[0].as_py())
             done: dict[str, np.ndarray] = {}
             for job, average in zip(jobs, averages):
                 x, minus = (done[c] if c in done else _floats(batch, c) if c else 0.0 for c in (job.source, job.minus))
                 done[job.target] = average.over(x - minus)
             kept = [batch.column(c) for c in columns]
             new = [pa.array(done[job.target], from_pandas=True) for job in jobs]
+            if end_fields:
+                closes = batch.column(BAR)[-1].as_py() == batch.column(NROWS)[-1].as_py()
+                ended = [*(batch.column(END)[-1].as_py() or []), *(average.state() for average in averages)] if closes else None
+                new.append(pa.array([None] * (batch.num_rows - 1) + [ended], arrow_out.field(END).type))
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip([*kept, *new], arrow_out)], schema=arrow_out)
 
     if not single_chunk:

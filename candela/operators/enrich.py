@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import NumericType
 
 from candela.functions.columns import as_number, faults_as_null, is_integral, null_double, safe_div
-from candela.functions.recurrence import EmaJob, run_ema_stage
+from candela.functions.recurrence import AVERAGES, END, START, EmaJob, run_ema_stage
 from candela.operators.sequence import (
     BAR,
     CHUNK,
@@ -50,6 +50,10 @@ log = logging.getLogger(__name__)
 
 SERIES_KEY = "_series"
 
+# Columns of a series that continues an earlier one; see ``operators.onwards``.
+STATE = "_state"
+_TURN, _BEFORE, _TOTALS = "_turn", "_before", "_totals"
+
 
 @dataclass
 class _Step:
@@ -126,6 +130,8 @@ def enrich(
     keep_bar_no: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     partitions: int | None = None,
+    earlier: DataFrame | None = None,
+    keep_state: bool = False,
 ) -> DataFrame:
     """Add the indicator columns of ``specs`` to every row of every series.
 
@@ -134,6 +140,8 @@ def enrich(
     by ``_pos`` (file position), which is added from row order when absent.
     Pass ``order=()`` to order by file position alone. ``keep_bar_no`` also
     returns ``bar_no`` (1-based position in the series) and ``_series_rows``.
+    ``earlier`` and ``keep_state`` serve ``operators.onwards``: the states from which
+    series go on, and whether each series' last row gets its own in ``_state``.
     """
     specs = tuple(specs)
     df = with_position(df)
@@ -146,7 +154,16 @@ def enrich(
         df = df.where(F.col(key).isNotNull())
 
     steps, latest = plan_specs(df.select(*in_cols), specs)
+    if (earlier is not None or keep_state) and any(st.level > 1 for st in steps if st.ok):
+        raise ValueError("series can't be continued with specs that read other specs' outputs")
+    if earlier is not None:
+        df = _with_earlier_bars(df, skey, earlier)
+        order = (_TURN, *order)
     df, longest = sequence_bars(df, skey, list(order), POS, chunk_rows, partitions)
+    if earlier is not None:
+        df = _with_earlier_state(df, skey, earlier)
+    if keep_state:
+        df = df.withColumn(END, F.lit(None).cast(AVERAGES))
 
     # Working copies of raw inputs: double, NaN as NULL.
     raw_inputs = {c for st in steps if st.ok for c in st.inputs.values() if c in in_cols}
@@ -183,9 +200,38 @@ def enrich(
             select.append(F.col(latest[code]).alias(code))
     if keep_bar_no:
         select += [F.col(BAR), F.col(NROWS)]
+    if keep_state:
+        select.append(F.col(STATE))
     return df.select(*select)
 
 
+def _with_earlier_bars(df: DataFrame, key: str, earlier: DataFrame) -> DataFrame:
+    """Put the last bars of each continued series before its new ones, so that trailing windows are whole."""
+    continued = earlier.join(df.select(key).distinct(), key, "left_semi")
+    bars = continued.select(key, F.size("tail").alias("_n"), F.posexplode("tail").alias("_at", "_bar"))
+    bars = bars.select(key, "_bar.*", (F.col("_at") - F.col("_n")).alias(_TURN))
+    return df.withColumn(_TURN, F.lit(0)).unionByName(bars, allowMissingColumns=True)
+
+
+def _with_earlier_state(df: DataFrame, key: str, earlier: DataFrame) -> DataFrame:
+    """Add what each continued series brings along: its bar count, running totals and averages."""
+    states = earlier.select(
+        key,
+        (F.col("bars") - F.size("tail")).alias(_BEFORE),
+        F.size("tail").alias("_old"),
+        F.col("totals").alias(_TOTALS),
+        F.col("averages").alias(START),
+    )
+    df = df.join(states, key, "left").withColumn(_BEFORE, F.coalesce(_BEFORE, F.lit(0)))
+    return df.withColumn(START, F.when(F.col(BAR) == F.col("_old") + 1, F.col(START))).drop("_old")
+
+
+def context_bars(df: DataFrame, specs) -> int:
+    """How many earlier bars the specs' trailing windows can reach from a new one."""
+    steps = [st for st in plan_specs(df, specs)[0] if st.ok]
+    return 1 + max((max(_lookback(st), st.n("window") if st.spec.indicator == "atr" else 0) for st in steps), default=0)
+
+
 def _lookback(st: _Step) -> int:
     s = st.spec
     kind = s.indicator
@@ -226,6 +272,10 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
     df = chunk_layout(df, chunk_rows, lookback)
     w = series_window(key)
     bar = F.col(BAR)
+    continued = _TURN in df.columns
+    if continued:
+        df = df.withColumn(CTX, F.col(CTX) | (F.col(_TURN) < 0))
+        bar = bar + F.col(_BEFORE)
 
     def frame(n: int):
         return w.rowsBetween(-(n - 1), 0)
@@ -390,6 +440,8 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
             df = df.withColumns({name: val.cast("double") for name, val in own.items()})
 
     df = add_running_sums(df, key, running, chunk_rows, single)
+    if continued and running:
+        df = df.withColumns({c: F.when(F.col(_TOTALS).isNull(), F.col(c)).otherwise(F.try_add(c, f"{_TOTALS}.{c}")) for c in running})
     if single and jobs2:
         # One pass: the signal averages read the fast and slow averages in the kernel.
         jobs1, jobs2 = jobs1 + chained, []
@@ -420,5 +472,9 @@ def _run_level(df: DataFrame, key: str, steps: list[_Step], chunk_rows: int, lon
                 last[target] = null_double()
     if last:
         df = df.withColumns(last)
+    if END in df.columns:
+        totals = F.struct(F.lit(None).cast("int").alias("_none"), *running)
+        state = F.struct(bar.alias("bars"), totals.alias("totals"), F.coalesce(END, F.array().cast(AVERAGES)).alias("averages"))
+        df = df.withColumn(STATE, F.when(F.col(BAR) == F.col(NROWS), state))
     temps = [c for c in df.columns if c.startswith("_t") and c[2:3].isdigit()]
     return df.drop(*temps, CHUNK, CTX)
