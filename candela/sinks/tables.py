@@ -38,6 +38,14 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return _settled(fs, jpath, jvm)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark's readers see; none where it doesn't exist."""
+    fs, jpath, _ = _fs(spark, path)
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    names = [entry.getPath().getName() for entry in found if entry.isDirectory()]
+    return sorted(name for name in names if name[0] not in "._")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, jpath, _ = _fs(spark, path)
     fs.mkdirs(jpath)
