@@ -34,7 +34,8 @@ def enrich_onwards(
     """Enrich a load of bars that follow all earlier ones; returns its rows and the states after it.
 
     ``states`` is what the run before returned, with the same ``specs``; None
-    starts anew. Series without a bar in this load keep their state. Rows without
+    starts anew. Write them before the next run, so that plans don't grow from run to
+    run. Series without a bar in this load keep their state. Rows without
     a key are dropped. Specs that read other specs' outputs are refused.
     """
     specs = tuple(specs)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,15 +16,15 @@ from compare import assert_same_rows
 
 
 @pytest.mark.parametrize(("tables", "chunk_rows"), [("sf0.001", 1 << 20), ("sf0.001", 90), ("odd", 1 << 20)])
-def test_loads_equal_one_run(spark, data_dir, tables, chunk_rows):
+def test_loads_equal_one_run(spark, data_dir, scratch, tables, chunk_rows):
     bars = read_bars(spark, os.path.join(data_dir, tables, "daily_bars.parquet")).drop("Meta").where("Ticker IS NOT NULL")
     cuts = ["2025-01-01", "2025-01-15", "2025-06-01", "2025-06-03", "2026-02-01", "2027-01-01"]
     states, loads = None, []
     for start, end in zip(cuts, cuts[1:]):
         rows, states = enrich_onwards(bars.where((F.col("TradingDate") >= start) & (F.col("TradingDate") < end)), states, chunk_rows=chunk_rows)
         loads.append(rows.toPandas())
-    import pandas as pd
-
+        states.write.parquet(f"{scratch}/{end}")
+        states = spark.read.parquet(f"{scratch}/{end}")
     assert_same_rows(pd.concat(loads), enrich(bars).toPandas(), rel=1e-7)
     sizes = states.select("bars", F.size("tail").alias("kept")).collect()
     assert sum(r.bars for r in sizes) == bars.count() and max(r.kept for r in sizes) < 30
