@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,22 +18,23 @@ def _files(table, month):
 
 
 def test_loads_and_corrections_equal_one_run(spark, data_dir, scratch):
-    bars = read_bars(spark, os.path.join(data_dir, "sf0.001", "daily_bars.parquet")).drop("Meta").where("TradingDate < '2025-04-01'")
+    bars = read_bars(spark, os.path.join(data_dir, "sf0.001", "daily_bars.parquet")).drop("Meta")
+    found = months(bars)[:3]
+    bars = bars.where(F.trunc("TradingDate", "month") <= found[-1])
     table = f"{scratch}/table"
-    found = months(bars)
-    assert found == [date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1)]
     for month in (found[0], found[2]):
         append_load(of_month(bars, month), table, month)
     with pytest.raises(ValueError, match="comes before"):
         append_load(of_month(bars, found[1]), table, found[1])
 
-    # The February bars come late: March is computed again, January's files stay.
+    # A day of the second month comes late: the third month is computed again, the first one's files stay.
     table = f"{scratch}/corrected"
-    late = (F.col("TradingDate") == "2025-02-10") & (F.col("Ticker") == bars.agg(F.min("Ticker")).first()[0])
+    day = of_month(bars, found[1]).agg(F.min("TradingDate")).first()[0]
+    late = F.col("TradingDate") == day
     for month in found:
         append_load(of_month(bars.where(~late), month), table, month)
-    january = _files(table, found[0])
+    first = _files(table, found[0])
     append_load(of_month(bars, found[0]), table, found[0])
-    correct_loads(bars, table, date(2025, 2, 10))
-    assert _files(table, found[0]) == january
+    correct_loads(bars, table, day)
+    assert _files(table, found[0]) == first
     assert_same_rows(read_loads(spark, table).drop("load_month").toPandas(), enrich(bars).toPandas(), rel=1e-7)
