@@ -46,11 +46,14 @@ def market_beta(bars: DataFrame, levels: DataFrame, days: int = 60) -> DataFrame
     )
     whole = F.count("index_return").over(recent) == days
     moves = {c: F.min(c).over(recent) < F.max(c).over(recent) for c in ("ticker_return", "index_return")}
-    beta = F.try_divide(F.covar_pop("ticker_return", "index_return").over(recent), F.var_pop("index_return").over(recent))
+    together = F.covar_pop("ticker_return", "index_return").over(recent)
+    beta = F.try_divide(together, F.var_pop("index_return").over(recent))
+    # Windows are computed for every row, also where returns don't vary; corr() would fail there.
+    corr = F.try_divide(together, F.stddev_pop("ticker_return").over(recent) * F.stddev_pop("index_return").over(recent))
     return rows.withColumns(
         {
             f"beta_{days}": F.when(whole & moves["index_return"], beta),
-            f"corr_{days}": F.when(whole & moves["index_return"] & moves["ticker_return"], F.corr("ticker_return", "index_return").over(recent)),
+            f"corr_{days}": F.when(whole & moves["index_return"] & moves["ticker_return"], corr),
         }
     )
 
