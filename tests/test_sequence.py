@@ -6,7 +6,10 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from candela.operators import sequence
+from candela.operators.enrich import enrich
 from candela.operators.sequence import BAR, NROWS, number_bars, sequence_bars
+from candela.specs import spec
 
 
 def _skewed(spark):
@@ -44,3 +47,20 @@ def test_layout_choice_follows_longest_series(spark):
     df = _skewed(spark)
     _, longest = sequence_bars(df, "Ticker", ["TradingDate"], "_pos", chunk_rows=1000)
     assert longest == 6000
+
+
+def test_only_long_series_are_numbered_by_ranges(spark, monkeypatch):
+    ranged = []
+
+    def recorded(df, key, *rest):
+        ranged.extend(row[0] for row in df.select(key).distinct().collect())
+        return number_bars(df, key, *rest)
+
+    monkeypatch.setattr(sequence, "number_bars", recorded)
+    sizes = {"long": 500, "short": 30, "shorter": 7}
+    rows = [(ticker, n, 10.0 + n % 7) for ticker, size in sizes.items() for n in range(size)]
+    bars = spark.createDataFrame(rows, "Ticker string, TradingDate int, Close double")
+    found = enrich(bars, [spec("ema", ["Close"], "average", window=5)], chunk_rows=100, keep_bar_no=True)
+    assert ranged == ["long"]
+    assert {(r.Ticker, r.TradingDate + 1) for r in found.collect()} == {(r.Ticker, r.bar_no) for r in found.collect()}
+    assert found.count() == sum(sizes.values())
