@@ -57,28 +57,32 @@ def quarantine_reason(df: DataFrame, key: str = "Ticker") -> DataFrame:
 def quality_report(df: DataFrame, key: str = "Ticker", time_col: str = "TradingDate") -> DataFrame:
     """Per key (NULL key included) counts of suspect rows.
 
-    Distinct counts plan as two-level aggregations, so a key with many rows
-    is combined before it is shuffled.
+    Rows are gathered by key and time, then counted per distinct row, per time and per
+    key. So a key with many rows spreads over many tasks, and no row is held twice.
     """
     clean = df.select(*[(no_nan(F.col(c)).alias(c) if c in PRICES else F.col(c)) for c in df.columns])
     H, L, C, V = F.col("High"), F.col("Low"), F.col("Close"), F.col("Volume")
     missing_price = F.lit(False)
     for c in PRICES:
         missing_price = missing_price | F.col(c).isNull()
-
-    def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    return clean.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))).alias("exact_repeats"),
-        (F.count(F.lit(1)) - F.count_distinct(F.col(time_col))).alias("repeated_keys"),
-        count_if(missing_price).alias("missing_price"),
-        count_if(V.isNull()).alias("missing_volume"),
-        count_if(V == 0).alias("zero_volume"),
-        count_if(H < L).alias("high_below_low"),
-        count_if((H >= L) & ((C < L) | (C > H))).alias("close_outside"),
-        count_if(C <= 0).alias("nonpositive_close"),
+    suspect = {
+        "missing_price": missing_price,
+        "missing_volume": V.isNull(),
+        "zero_volume": V == 0,
+        "high_below_low": H < L,
+        "close_outside": (H >= L) & ((C < L) | (C > H)),
+        "nonpositive_close": C <= 0,
+    }
+
+    def totals(*names: str) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    distinct = clean.repartition(key, time_col).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("rows"))
+    distinct = distinct.withColumns({name: F.when(found, F.col("rows")).otherwise(0) for name, found in suspect.items()})
+    distinct = distinct.withColumn("exact_repeats", F.col("rows") - 1)
+    times = distinct.groupBy(key, time_col).agg(*totals("rows", "exact_repeats", *suspect))
+    return times.groupBy(key).agg(
+        *totals("rows", "exact_repeats"), (F.sum("rows") - F.count(time_col)).alias("repeated_keys"), *totals(*suspect)
     )
 
 

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from candela.operators import sequence
+from candela.operators.cleaning import quality_report
 from candela.operators.enrich import enrich
 from candela.operators.sequence import BAR, NROWS, number_bars, sequence_bars
 from candela.specs import spec
@@ -64,3 +65,12 @@ def test_only_long_series_are_numbered_by_ranges(spark, monkeypatch):
     assert ranged == ["long"]
     assert {(r.Ticker, r.TradingDate + 1) for r in found.collect()} == {(r.Ticker, r.bar_no) for r in found.collect()}
     assert found.count() == sum(sizes.values())
+
+
+def test_quality_report_counts_each_row_once(spark):
+    seen = [("A", 1, 5.0), ("A", 1, 5.0), ("A", 1, None), ("A", 2, -1.0), (None, 1, 5.0)]
+    bars = spark.createDataFrame([(*row, 7) for row in seen], "Ticker string, TradingDate int, Close double, Volume long")
+    report = quality_report(bars.withColumns({name: F.col("Close") for name in ("Open", "High", "Low")}))
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.Ticker: (r.rows, r.exact_repeats, r.repeated_keys, r.missing_price, r.nonpositive_close) for r in report.collect()}
+    assert found == {"A": (4, 1, 2, 1, 1), None: (1, 0, 0, 0, 0)}
