@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 from collections import defaultdict
 
 import model
 from candela.specs import DEFAULT_CODES
-from candela.streaming.sequenced import start_enrich_delivered
+from candela.streaming.sequenced import PERIOD_BARS, DeliveredSeries, start_enrich_delivered
 
 
 def plain(v):
@@ -44,3 +45,28 @@ def test_feed_in_any_batches_matches_a_replay(spark, data_dir, tmp_path):
     assert len(got) == spark.read.parquet(out).count() == sum(map(len, by_ticker.values()))
     for delivered in by_ticker.values():
         check_against_replay(delivered, {k: (v[width], v[width + 1 :]) for k, v in got.items()})
+
+
+def _delivered(batch: int) -> tuple[list, int]:
+    """Values after each of 300 made-up bars, some of them late, and how many periods were written."""
+    start, stored, saved, found, written = datetime.datetime(2025, 1, 1), {}, None, [], 0
+    for begin in range(0, 300, batch):
+        series = DeliveredSeries(stored.get, saved)
+        for n in range(begin, begin + batch):
+            late = datetime.timedelta(days=20) if n % 50 == 49 else datetime.timedelta()
+            close = 10.0 + n * 7 % 11
+            running = series.add(start + datetime.timedelta(hours=9 * n) - late, close + 1, close - 1, close, 100 + n)
+            found.append((running.count, *running.values()))
+        stored.update({period: tuple(kept) for period, kept in series.days.items()})
+        written += len(series.days)
+        saved = series.stored()
+    return found, written
+
+
+def test_days_with_few_bars_share_a_stored_period():
+    _, written = _delivered(300)
+    assert written <= 300 // PERIOD_BARS + 1  # the bars lie on more than 100 days
+
+
+def test_series_go_on_from_their_stored_state():
+    assert _delivered(10)[0] == _delivered(300)[0]
