@@ -41,7 +41,8 @@ def enrich_onwards(
     specs = tuple(specs)
     reach = context_bars(bars.drop(POS), specs)
     inputs = sorted({c for s in specs for c in s.inputs if c in bars.columns})
-    rows = materialize(enrich(bars, specs, key, order, keep_bar_no=True, chunk_rows=chunk_rows, earlier=states, keep_state=True))
+    earlier = None if states is None else states.join(bars.select(key).distinct(), key, "left_semi")
+    rows = materialize(enrich(bars, specs, key, order, keep_bar_no=True, chunk_rows=chunk_rows, earlier=earlier, keep_state=True))
     last = rows.where(F.col(NROWS) - F.col(BAR) < reach).groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct(BAR, *inputs))).alias("_last"), F.max_by(STATE, BAR).alias(STATE)
     )
