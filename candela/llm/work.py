@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 BROADCAST_ROWS = 1_000_000
-SLICE_BYTES = 4 << 20
+#: Hashing a text takes some 40 times its bytes, in every Python worker.
+SLICE_BYTES = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,8 +49,8 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that column ``text`` has about SLICE_BYTES bytes in each, or one row.
 
-    After the last one, memory that Arrow holds on to goes back to the system;
-    a Python worker lives on after its task.
+    After the last one, memory that Arrow and the C library hold on to goes back to
+    the system; a Python worker lives on after its task.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -62,4 +63,5 @@ def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBa
                 start, total = i, 0
             total += size
         yield batch.slice(start)
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
